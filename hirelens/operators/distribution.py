@@ -47,39 +47,47 @@ def box_stats(df: DataFrame, value: str, keys: Sequence[str]) -> DataFrame:
                     F.col("n_outliers").cast("bigint").alias("n_outliers")))
 
 
-def _range(values: DataFrame, v: str):
-    """(lo, hi) as scalar subqueries; a zero range is widened by 0.5 each way."""
-    lo = values.select(F.min(v)).scalar()
-    hi = values.select(F.max(v)).scalar()
-    lo2 = F.when(lo == hi, lo - 0.5).otherwise(lo)
-    hi2 = F.when(lo == hi, hi + 0.5).otherwise(hi)
-    return lo2, hi2
+def _value_stats(values: DataFrame, v: str):
+    """(n, lo, hi, sd) of a column in one aggregate; a single fixed-size row."""
+    row = values.agg(F.count(v).alias("n"), F.min(v).alias("lo"), F.max(v).alias("hi"),
+                     F.stddev_samp(v).alias("sd")).first()
+    return row["n"], row["lo"], row["hi"], row["sd"]
+
+
+def _widened(lo: float, hi: float) -> tuple[float, float]:
+    """A zero-width range is widened by 0.5 each way."""
+    return (lo - 0.5, hi + 0.5) if lo == hi else (lo, hi)
 
 
 def histogram(df: DataFrame, value: str, bins: int = 20) -> DataFrame:
     """``bins`` equal-width bins over [min, max]; last bin closed; empty bins kept.
 
-    Counts are a grouped aggregate over bin numbers; the bin list is a range
-    of fixed length ``bins`` left-joined to them. No rows for empty input.
+    The range comes from one aggregate row; counts are a grouped aggregate
+    over bin numbers, left-joined from the fixed list of ``bins`` bins. No
+    rows for empty input.
     """
     spark = df.sparkSession
     values = df.where(F.col(value).isNotNull()).select(F.col(value).cast("double").alias("_v"))
-    lo, hi = _range(values, "_v")
+    n, lo, hi, _ = _value_stats(values, "_v")
+    schema = "bin int, lower double, upper double, n bigint"
+    if not n:
+        return spark.createDataFrame([], schema)
+    lo, hi = _widened(lo, hi)
     width = (hi - lo) / bins
     v = F.col("_v")
-    b0 = F.floor((v - lo) / width).cast("int")
+    b0 = F.floor((v - F.lit(lo)) / F.lit(width)).cast("int")
     # Correct floating-point rounding so bin b holds exactly [lo + b w, lo + (b+1) w).
-    b = (F.when(v < lo + b0 * width, b0 - 1)
-         .when(v >= lo + (b0 + 1) * width, b0 + 1)
+    b = (F.when(v < F.lit(lo) + b0 * F.lit(width), b0 - 1)
+         .when(v >= F.lit(lo) + (b0 + 1) * F.lit(width), b0 + 1)
          .otherwise(b0))
     counts = (values.select(F.least(F.greatest(b, F.lit(0)), F.lit(bins - 1)).alias("bin"))
               .groupBy("bin").agg(F.count("*").alias("n")))
-    grid = (spark.range(bins).select(F.col("id").cast("int").alias("bin"))
-            .where(values.select(F.count("*")).scalar() > 0))
-    return (grid.join(F.broadcast(counts), "bin", "left")
+    grid = spark.range(bins).select(F.col("id").cast("int").alias("bin"))
+    # The bin list has exactly ``bins`` rows, so broadcasting it is size-bounded.
+    return (counts.join(F.broadcast(grid), "bin", "right")
             .select("bin",
-                    (lo + F.col("bin") * width).alias("lower"),
-                    (lo + (F.col("bin") + 1) * width).alias("upper"),
+                    (F.lit(lo) + F.col("bin") * F.lit(width)).alias("lower"),
+                    (F.lit(lo) + (F.col("bin") + 1) * F.lit(width)).alias("upper"),
                     F.coalesce("n", F.lit(0)).cast("bigint").alias("n"))
             .orderBy("bin"))
 
@@ -93,22 +101,23 @@ def density_curve(df: DataFrame, value: str, points: int = 200, bins: int = 20)
     work is (distinct values x points) and no pair table is materialised.
     No rows when n < 2 or the variance is 0.
     """
+    spark = df.sparkSession
     values = df.where(F.col(value).isNotNull()).select(F.col(value).cast("double").alias("_v"))
-    stats = values.select(F.count("*").alias("n"), F.stddev_samp("_v").alias("sd"))
-    n = stats.select("n").scalar()
-    sd = stats.select("sd").scalar()
-    lo, hi = _range(values, "_v")
-    bw = sd * F.pow(n.cast("double"), F.lit(-0.2))
+    n, lo, hi, sd = _value_stats(values, "_v")
+    schema = "point int, x double, density double"
+    if not n or n < 2 or not sd or sd <= 0:
+        return spark.createDataFrame([], schema)
+    lo, hi = _widened(lo, hi)
+    bw = sd * n ** -0.2
     w = (hi - lo) / bins
     step = (hi - lo) / (points - 1)
-    inv_sqrt_2pi = 1.0 / math.sqrt(2.0 * math.pi)
+    norm = 1.0 / (math.sqrt(2.0 * math.pi) * bw)
     weighted = values.groupBy("_v").agg(F.count("*").alias("_c"))
-    grid = F.sequence(F.lit(0), F.lit(points - 1))
-    contrib = (weighted.where((n >= 2) & (sd > 0))
-               .select("_v", "_c", F.explode(grid).alias("point"))
-               .withColumn("x", lo + F.col("point") * step)
-               .withColumn("_k", F.col("_c") * F.exp(-0.5 * F.pow((F.col("x") - F.col("_v")) / bw, 2))
-                           * inv_sqrt_2pi / bw))
-    return (contrib.groupBy("point", "x").agg((F.sum("_k") * w).alias("density"))
+    contrib = (weighted
+               .select("_v", "_c", F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("point"))
+               .withColumn("x", F.lit(lo) + F.col("point") * F.lit(step))
+               .withColumn("_k", F.col("_c") * F.exp(-0.5 * F.pow((F.col("x") - F.col("_v")) / F.lit(bw), 2))
+                           * F.lit(norm)))
+    return (contrib.groupBy("point", "x").agg((F.sum("_k") * F.lit(w)).alias("density"))
             .select(F.col("point").cast("int").alias("point"), "x", "density")
             .orderBy("point"))

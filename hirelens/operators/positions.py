@@ -9,6 +9,8 @@ runs in one task, and the only small tables are per bucket.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -19,21 +21,23 @@ MAX_BUCKETS = 4096
 
 def with_position(df: DataFrame, order_col: str, out: str = "position") -> DataFrame:
     """Add ``out``: the row's 0-based position in ascending ``order_col`` (must be unique)."""
-    n_rows = df.select(F.count("*")).scalar()
-    buckets = F.least(F.greatest(F.ceil(n_rows / ROWS_PER_BUCKET), F.lit(1)), F.lit(MAX_BUCKETS))
-    # Split points at i/buckets quantiles; their exact values don't matter for
-    # correctness, only for balance, since positions are counted exactly.
-    fractions = F.transform(F.sequence(F.lit(1), F.greatest(buckets - 1, F.lit(1))),
-                            lambda i: i / buckets)
-    splits = df.select(F.percentile_approx(F.col(order_col), fractions, 10_000)).scalar()
+    n_rows = df.count()
+    buckets = int(min(max(math.ceil(n_rows / ROWS_PER_BUCKET), 1), MAX_BUCKETS))
     key = F.col(order_col)
-    bucket = F.size(F.filter(splits, lambda s: s < key))
+    if buckets == 1:
+        bucket = F.lit(0)
+    else:
+        # Split points only balance the buckets; positions are counted exactly.
+        fractions = [i / buckets for i in range(1, buckets)]
+        splits = df.select(F.percentile_approx(key, fractions, 10_000)).first()[0]
+        bucket = F.size(F.filter(F.array(*[F.lit(s) for s in splits]), lambda s: s < key))
     tagged = df.withColumn("_bucket", bucket)
     sizes = tagged.groupBy("_bucket").agg(F.count("*").alias("_size"))
+    # One row per bucket (at most MAX_BUCKETS), so the running sum and broadcast are bounded.
     offsets = sizes.select(
         "_bucket",
-        (F.sum("_size").over(Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)))
-        .alias("_offset"))
+        F.sum("_size").over(Window.orderBy("_bucket")
+                            .rowsBetween(Window.unboundedPreceding, -1)).alias("_offset"))
     ranked = tagged.withColumn("_rank", F.row_number().over(
         Window.partitionBy("_bucket").orderBy(key)) - 1)
     return (ranked.join(F.broadcast(offsets), "_bucket")

@@ -196,3 +196,24 @@ def approx_industry_salary_quantiles(features: DataFrame,
             .orderBy("industry"))
 
 
+
+
+#: Relative standard deviation of the distinct-count sketch.
+DISTINCT_RSD = 0.01
+
+
+def approx_distinct_postings(listings: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
+    """Rows and estimated distinct ids per (category, run date); estimate capped at rows.
+
+    A HyperLogLog++ sketch per group keeps memory fixed however many ids a
+    group holds, and merges map-side.
+    """
+    from ..functions.nulls import nulled
+    from ..sources.partitioned import with_category_and_date
+    df = with_category_and_date(listings.select("job_id", "source_url", "crawled_at")) \
+        .withColumn("job_id", nulled("job_id")).where(F.col("job_id").isNotNull())
+    return (df.groupBy("category", "run_date")
+            .agg(F.count("*").alias("rows"),
+                 F.approx_count_distinct("job_id", rsd).alias("_est"))
+            .select("category", "run_date", "rows",
+                    F.least(F.col("_est"), F.col("rows")).cast("bigint").alias("distinct_ids")))
