@@ -45,6 +45,37 @@ _PAGE_COLS = ("snapshot_id", "url", "kind", "page", "fetched_at", "job_id", "htm
 
 # -- shared building blocks -------------------------------------------------
 
+@dataclass
+class ParsedPages:
+    """Distinct snapshots (with html) and their two parses (without html)."""
+    snapshots: DataFrame
+    lists: DataFrame
+    details: DataFrame
+
+
+def parse_pages(snapshots: DataFrame) -> ParsedPages:
+    """Parse every distinct saved page once (lazy; materialise before reusing)."""
+    snaps = read_snapshots(snapshots)
+    return ParsedPages(snaps, list_pages(snaps), detail_pages(snaps))
+
+
+def materialize_pages(parsed: ParsedPages, out_dir: str) -> ParsedPages:
+    """Write both parses to ``out_dir`` and read them back, cutting the lineage so the
+    Python pass runs exactly once per page even if executors are lost later."""
+    spark = parsed.lists.sparkSession
+    lp, dp = os.path.join(out_dir, "parsed_lists"), os.path.join(out_dir, "parsed_details")
+    parsed.lists.write.mode("overwrite").parquet(lp)
+    parsed.details.write.mode("overwrite").parquet(dp)
+    return ParsedPages(parsed.snapshots, spark.read.parquet(lp), spark.read.parquet(dp))
+
+
+def persist_pages(parsed: ParsedPages) -> ParsedPages:
+    """Keep both parses in executor memory/disk (for short-lived micro-batches)."""
+    from pyspark import StorageLevel
+    return ParsedPages(parsed.snapshots, parsed.lists.persist(StorageLevel.MEMORY_AND_DISK),
+                       parsed.details.persist(StorageLevel.MEMORY_AND_DISK))
+
+
 def list_pages(snapshots: DataFrame) -> DataFrame:
     """Parsed search-result pages (distinct snapshots of kind 'list')."""
     pages = snapshots.where(F.col("kind") == LIST).select(*_PAGE_COLS)
@@ -105,13 +136,12 @@ def usable_details(parsed_details: DataFrame, failures: DataFrame) -> DataFrame:
 
 # -- list crawl ---------------------------------------------------------------
 
-def list_crawl_listings(snapshots: DataFrame) -> DataFrame:
+def list_crawl_listings(parsed_lists: DataFrame) -> DataFrame:
     """One row per posting id over all list pages: the card of lowest (snapshot, position).
 
     Cards without an id collapse into one 'N/A' row, as the list crawl stores them.
     """
-    snaps = read_snapshots(snapshots)
-    cards = cards_with_pay(list_pages(snaps))
+    cards = cards_with_pay(parsed_lists)
     first = keep_first(cards, ["job_id"], [F.col("snapshot_id"), F.col("card_pos")])
     return first.select(*CARD_COLUMNS, "fetched_at")
 
@@ -128,11 +158,12 @@ def run_list_crawl(snapshots: DataFrame, out_dir: str) -> ListCrawlOutput:
     """Write the de-duplicated listings as BOM CSV split by category and run date, plus
     the page audit; return both as read from the written files."""
     spark = snapshots.sparkSession
-    snaps = read_snapshots(snapshots)
-    parsed = list_pages(snaps)
+    lp = os.path.join(out_dir, "parsed_lists")
+    list_pages(read_snapshots(snapshots)).write.mode("overwrite").parquet(lp)
+    parsed = spark.read.parquet(lp)
     audit_path = os.path.join(out_dir, "audit")
     X.page_audit(parsed).write.mode("overwrite").parquet(audit_path)
-    rows = list_crawl_listings(snapshots)
+    rows = list_crawl_listings(parsed)
     parted = rows.withColumns({"category": category_code(F.col("source_url")),
                                "run_date": utc_date_text(F.col("fetched_at"))}).drop("fetched_at")
     csv_path = os.path.join(out_dir, "listings_csv")
@@ -147,7 +178,7 @@ def run_list_crawl(snapshots: DataFrame, out_dir: str) -> ListCrawlOutput:
 
 # -- detail crawl ---------------------------------------------------------------
 
-def detail_crawl_enrich(listings: DataFrame, snapshots: DataFrame, start: int = 0,
+def detail_crawl_enrich(listings: DataFrame, parsed_details: DataFrame, start: int = 0,
                         end: int | None = None) -> DataFrame:
     """Listings in positions [start, end) of seq order with their posting-page fields.
 
@@ -156,10 +187,9 @@ def detail_crawl_enrich(listings: DataFrame, snapshots: DataFrame, start: int =
     '不拘'; skills are loose tags of the description and other conditions.
     Listing columns are carried as given; repeated listings repeat.
     """
-    snaps = read_snapshots(snapshots)
     rng = slice_by_position(listings, "seq", start, end)
     present = rng.withColumn("_id", nulled("job_id")).where(F.col("_id").isNotNull())
-    parsed = detail_pages(snaps)
+    parsed = parsed_details
     good = X.detail_records(usable_details(parsed, detail_failures(parsed)),
                             tools_default=X.DETAIL_CRAWL_TOOLS_DEFAULT)
     chosen = (keep_first(good, ["url"], [F.col("snapshot_id")])
@@ -189,10 +219,13 @@ def run_detail_crawl(listings: DataFrame, snapshots: DataFrame, out_dir: str, st
              "rows": os.path.join(out_dir, "postings"),
              "quarantine": os.path.join(out_dir, "quarantine")}
     snaps = read_snapshots(snapshots)
-    failed = detail_failures(detail_pages(snaps))
+    dp = os.path.join(out_dir, "parsed_details")
+    detail_pages(snaps).write.mode("overwrite").parquet(dp)
+    parsed = spark.read.parquet(dp)
+    failed = detail_failures(parsed)
     (snaps.join(failed, "snapshot_id").select("snapshot_id", "url", "kind", "reason", "html")
      .write.mode("overwrite").parquet(paths["quarantine"]))
-    detail_crawl_enrich(listings, snapshots, start, end).write.mode("overwrite").parquet(paths["rows"])
+    detail_crawl_enrich(listings, parsed, start, end).write.mode("overwrite").parquet(paths["rows"])
     rows = spark.read.parquet(paths["rows"])
     write_postings_csv(rows, paths["csv"], mode="overwrite")
     write_postings_json(rows, paths["json"], mode="overwrite")
@@ -208,24 +241,26 @@ class CrawlPlan:
     progress: DataFrame
 
 
-def plan_integrated_crawl(snapshots: DataFrame, store: DataFrame) -> CrawlPlan:
+def plan_integrated_crawl(parsed: ParsedPages, store: DataFrame) -> CrawlPlan:
     """New postings from saved pages, as the integrated crawl adds them to the store.
 
     Cards come from list pages; a card qualifies when its id is present, not
     stored, and a non-failed posting page for that id follows its list page
     (before the next list page). The first qualifying card per id wins, by
     (snapshot, position). Stored ids are removed before the posting-page
-    join, which is where the expensive work happens.
+    join, which is where the expensive work happens. ``store`` needs only a
+    ``job_id`` column.
     """
-    snaps = read_snapshots(snapshots)
-    parsed_lists = list_pages(snaps)
-    parsed_details = detail_pages(snaps)
-    failures = page_failures(parsed_lists, parsed_details)
+    snaps = parsed.snapshots
+    failures = page_failures(parsed.lists, parsed.details)
     owners = with_owner_page(snaps)
 
-    cards = (cards_with_pay(parsed_lists).where(F.col("job_id") != X.NA)
-             .join(known_job_ids(store), "job_id", "left_anti"))
-    details = (X.detail_records(usable_details(parsed_details, failures))
+    cards = cards_with_pay(parsed.lists).where(F.col("job_id") != X.NA)
+    # Probe the store with the (smaller) set of card ids: the store side is
+    # only scanned and filtered, and the anti join runs on the hits.
+    stored = known_job_ids(store).join(cards.select("job_id").distinct(), "job_id", "left_semi")
+    cards = cards.join(stored, "job_id", "left_anti")
+    details = (X.detail_records(usable_details(parsed.details, failures))
                .join(owners, "snapshot_id")
                .select(F.col("snapshot_id").alias("detail_snapshot_id"),
                        F.col("owner_id"), F.col("url").alias("detail_url"),
@@ -241,7 +276,7 @@ def plan_integrated_crawl(snapshots: DataFrame, store: DataFrame) -> CrawlPlan:
 
     quarantined = (snaps.join(failures, "snapshot_id")
                    .select("snapshot_id", "url", "kind", "reason", "html"))
-    progress = (parsed_lists
+    progress = (parsed.lists
                 .select(F.regexp_extract("url", r"\?(.*)&page=[0-9]+$", 1).alias("query_params"),
                         F.col("page"))
                 .where(F.col("query_params") != "")
@@ -262,7 +297,8 @@ def run_integrated_crawl(snapshots: DataFrame, store: DataFrame, out_dir: str,
     and last the progress per search.
     """
     spark = snapshots.sparkSession
-    plan = plan_integrated_crawl(snapshots, store)
+    parsed = materialize_pages(parse_pages(snapshots), out_dir)
+    plan = plan_integrated_crawl(parsed, store.select("job_id"))
     paths = {
         "quarantine": os.path.join(out_dir, "quarantine"),
         "added": os.path.join(out_dir, "added"),
