@@ -53,9 +53,16 @@ class ParsedPages:
     details: DataFrame
 
 
-def parse_pages(snapshots: DataFrame) -> ParsedPages:
-    """Parse every distinct saved page once (lazy; materialise before reusing)."""
+def parse_pages(snapshots: DataFrame, persist: bool = False) -> ParsedPages:
+    """Parse every distinct saved page once (lazy; materialise before reusing).
+
+    With ``persist`` the distinct snapshots are cached first, for small
+    micro-batches where recomputing the de-duplication would dominate.
+    """
     snaps = read_snapshots(snapshots)
+    if persist:
+        from pyspark import StorageLevel
+        snaps = snaps.persist(StorageLevel.MEMORY_AND_DISK)
     return ParsedPages(snaps, list_pages(snaps), detail_pages(snaps))
 
 
@@ -76,6 +83,11 @@ def persist_pages(parsed: ParsedPages) -> ParsedPages:
                        parsed.details.persist(StorageLevel.MEMORY_AND_DISK))
 
 
+def unpersist_pages(parsed: ParsedPages) -> None:
+    for df in (parsed.lists, parsed.details, parsed.snapshots):
+        df.unpersist()
+
+
 def list_pages(snapshots: DataFrame) -> DataFrame:
     """Parsed search-result pages (distinct snapshots of kind 'list')."""
     pages = snapshots.where(F.col("kind") == LIST).select(*_PAGE_COLS)
@@ -88,23 +100,28 @@ def detail_pages(snapshots: DataFrame) -> DataFrame:
     return X.parse_detail_pages(pages)
 
 
+def list_failure_reason():
+    """Why a parsed list page is unusable (null when it is fine)."""
+    return (F.when(X.is_challenge(), F.lit(REASON_CHALLENGE))
+            .when(F.size("cards") == 0, F.lit(REASON_NO_CARDS)))
+
+
+def detail_failure_reason():
+    """Why a parsed posting page is unusable (null when it is fine)."""
+    return (F.when(X.is_challenge(), F.lit(REASON_CHALLENGE))
+            .when(~F.col("has_description") & ~F.col("has_tables"), F.lit(REASON_NO_CONTENT)))
+
+
 def list_failures(parsed_lists: DataFrame) -> DataFrame:
     """(snapshot_id, reason) of unusable list pages: challenge, or no cards."""
-    return parsed_lists.select(
-        "snapshot_id",
-        F.when(X.is_challenge(), F.lit(REASON_CHALLENGE))
-        .when(F.size("cards") == 0, F.lit(REASON_NO_CARDS)).alias("reason")
-    ).where(F.col("reason").isNotNull())
+    return (parsed_lists.select("snapshot_id", list_failure_reason().alias("reason"))
+            .where(F.col("reason").isNotNull()))
 
 
 def detail_failures(parsed_details: DataFrame) -> DataFrame:
     """(snapshot_id, reason) of unusable posting pages: challenge, or no content at all."""
-    return parsed_details.select(
-        "snapshot_id",
-        F.when(X.is_challenge(), F.lit(REASON_CHALLENGE))
-        .when(~F.col("has_description") & ~F.col("has_tables"), F.lit(REASON_NO_CONTENT))
-        .alias("reason")
-    ).where(F.col("reason").isNotNull())
+    return (parsed_details.select("snapshot_id", detail_failure_reason().alias("reason"))
+            .where(F.col("reason").isNotNull()))
 
 
 def page_failures(parsed_lists: DataFrame, parsed_details: DataFrame) -> DataFrame:
@@ -129,9 +146,9 @@ def with_owner_page(snapshots: DataFrame) -> DataFrame:
                          F.col("kind") == LIST, "owner_id").select("snapshot_id", "owner_id")
 
 
-def usable_details(parsed_details: DataFrame, failures: DataFrame) -> DataFrame:
-    """Detail pages that did not fail."""
-    return parsed_details.join(failures.select("snapshot_id"), "snapshot_id", "left_anti")
+def usable_details(parsed_details: DataFrame) -> DataFrame:
+    """Posting pages that did not fail (a filter on the parse, no join)."""
+    return parsed_details.where(detail_failure_reason().isNull())
 
 
 # -- list crawl ---------------------------------------------------------------
@@ -190,7 +207,7 @@ def detail_crawl_enrich(listings: DataFrame, parsed_details: DataFrame, start: i
     rng = slice_by_position(listings, "seq", start, end)
     present = rng.withColumn("_id", nulled("job_id")).where(F.col("_id").isNotNull())
     parsed = parsed_details
-    good = X.detail_records(usable_details(parsed, detail_failures(parsed)),
+    good = X.detail_records(usable_details(parsed),
                             tools_default=X.DETAIL_CRAWL_TOOLS_DEFAULT)
     chosen = (keep_first(good, ["url"], [F.col("snapshot_id")])
               .where(F.coalesce(F.col("raw_description"), F.lit("")) != "")
@@ -260,7 +277,7 @@ def plan_integrated_crawl(parsed: ParsedPages, store: DataFrame) -> CrawlPlan:
     # only scanned and filtered, and the anti join runs on the hits.
     stored = known_job_ids(store).join(cards.select("job_id").distinct(), "job_id", "left_semi")
     cards = cards.join(stored, "job_id", "left_anti")
-    details = (X.detail_records(usable_details(parsed.details, failures))
+    details = (X.detail_records(usable_details(parsed.details))
                .join(owners, "snapshot_id")
                .select(F.col("snapshot_id").alias("detail_snapshot_id"),
                        F.col("owner_id"), F.col("url").alias("detail_url"),

@@ -12,8 +12,13 @@ LIST, DETAIL = "list", "detail"
 
 
 def distinct_snapshots(pages: DataFrame) -> DataFrame:
-    """Drop repeated arrivals of the same snapshot (copies share snapshot_id)."""
-    return pages.dropDuplicates(["snapshot_id"])
+    """Drop repeated arrivals of the same snapshot.
+
+    A snapshot that arrives twice is an exact copy (same id, same page), so
+    a hash distinct over the row is exact; it avoids sorting page bodies,
+    which a keep-first by id would need.
+    """
+    return pages.distinct()
 
 
 def read_snapshots(pages: DataFrame) -> DataFrame:
