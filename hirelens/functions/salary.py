@@ -48,57 +48,59 @@ def _decimal_digit_map() -> tuple[str, str]:
 
 DIGITS_FROM, DIGITS_TO = _decimal_digit_map()
 
-_MONTHLY = r"^月薪([0-9]+)(?:~([0-9]+))?元"
-_ANNUAL = r"^年薪([0-9]+)(?:~([0-9]+))?元"
-_HOURLY = r"^時薪([0-9]+)元"
-_DAILY = r"^日薪([0-9]+)元"
-
+#: One anchored pattern for all four pay kinds: kind character, first amount, optional
+#: second amount. Hourly and daily pay with a second amount (a range) is not parsed.
+_PAY = r"^([月年時日])薪([0-9]+)(?:~([0-9]+))?元"
+MONTHLY, ANNUAL, HOURLY, DAILY = "月", "年", "時", "日"
 
 def ascii_digits(col: Column) -> Column:
     """Rewrite any Unicode decimal digit as its ASCII digit."""
     return F.translate(col, DIGITS_FROM, DIGITS_TO)
 
 
-def salary_columns(raw: Column) -> dict[str, Column]:
-    """min, max, avg and note columns computed from raw pay text."""
-    t = F.regexp_replace(ascii_digits(raw), ",", "")
+def salary_columns(raw: Column, text: Column) -> dict[str, Column]:
+    """min, max, avg and note from raw pay text and its digit-normalised, comma-free form.
+
+    ``text`` must be a column reference (computed once upstream), so the
+    digit translation runs once per row however often the rules read it.
+    """
+    kind = F.regexp_extract(text, _PAY, 1)
+    a_txt = F.regexp_extract(text, _PAY, 2)
+    b_txt = F.regexp_extract(text, _PAY, 3)
+    a = F.when(a_txt != "", a_txt).try_cast("bigint")
+    b = F.when(b_txt != "", b_txt).try_cast("bigint")
+    has_b = b_txt != ""
 
-    def grp(pattern: str, idx: int) -> Column:
-        # Captured digits as bigint; null when absent or too large for a bigint.
-        digits = F.regexp_extract(t, pattern, idx)
-        return F.when(digits != "", digits).try_cast("bigint")
+    no_info = raw.isNull() | (raw == "") | (raw == NEGOTIABLE)
+    monthly = kind == MONTHLY
+    annual = kind == ANNUAL
+    hourly = (kind == HOURLY) & ~has_b
+    daily = (kind == DAILY) & ~has_b
 
     def per_month(yearly: Column) -> Column:
         # Exact integer division (decimal avoids double rounding on huge amounts).
         return F.floor(yearly.cast("decimal(20,0)") / MONTHS_PER_YEAR)
 
-    no_info = raw.isNull() | (raw == "") | (raw == NEGOTIABLE)
-    monthly = t.rlike(_MONTHLY)
-    annual = t.rlike(_ANNUAL)
-    hourly = t.rlike(_HOURLY)
-    daily = t.rlike(_DAILY)
-
-    m_a, m_b = grp(_MONTHLY, 1), grp(_MONTHLY, 2)
-    y_a, y_b = grp(_ANNUAL, 1), grp(_ANNUAL, 2)
-    h_a, d_a = grp(_HOURLY, 1), grp(_DAILY, 1)
-
     lo = (F.when(no_info, None)
-          .when(monthly, m_a)
-          .when(annual, per_month(y_a))
-          .when(hourly, F.try_multiply(h_a, F.lit(HOURS_PER_DAY * DAYS_PER_MONTH)))
-          .when(daily, F.try_multiply(d_a, F.lit(DAYS_PER_MONTH)))).cast("bigint")
+          .when(monthly, a)
+          .when(annual, per_month(a))
+          .when(hourly, F.try_multiply(a, F.lit(HOURS_PER_DAY * DAYS_PER_MONTH)))
+          .when(daily, F.try_multiply(a, F.lit(DAYS_PER_MONTH)))).cast("bigint")
     hi = (F.when(no_info, None)
-          .when(monthly, m_b)
-          .when(annual, per_month(y_b))).cast("bigint")
+          .when(monthly, b)
+          .when(annual, per_month(b))).cast("bigint")
     note = (F.when(no_info, NOTE_NO_INFO)
-            .when(monthly, F.when(m_b.isNotNull() & (m_b != 0), "").otherwise(NOTE_MINIMUM))
+            .when(monthly, F.when(b.isNotNull() & (b != 0), "").otherwise(NOTE_MINIMUM))
             .when(annual, NOTE_ANNUAL)
             .when(hourly, NOTE_HOURLY)
             .when(daily, NOTE_DAILY)
             .otherwise(NOTE_UNPARSED))
-    avg = F.when(hi.isNotNull() & (hi != 0), (lo.cast("double") + hi.cast("double")) / 2) \
-        .otherwise(lo.cast("double"))
-    return {"salary_min": lo, "salary_max": hi, "salary_avg": avg, "salary_note": note}
+    return {"salary_min": lo, "salary_max": hi, "salary_note": note}
+
+
+def pay_text(raw: Column) -> Column:
+    """Pay text with every decimal digit in ASCII and ASCII commas removed."""
+    return F.regexp_replace(ascii_digits(raw), ",", "")
 
 
 def normalize_salaries(df: DataFrame, col: str = "salary") -> DataFrame:
@@ -107,4 +109,10 @@ def normalize_salaries(df: DataFrame, col: str = "salary") -> DataFrame:
     Runs on the raw text, before absent markers are nulled, because 'N/A'
     and null get different notes.
     """
-    return df.withColumns(salary_columns(F.col(col)))
+    staged = df.withColumn("_pay_text", pay_text(F.col(col)))
+    staged = staged.withColumns(salary_columns(F.col(col), F.col("_pay_text")))
+    lo, hi = F.col("salary_min"), F.col("salary_max")
+    avg = F.when(hi.isNotNull() & (hi != 0), (lo.cast("double") + hi.cast("double")) / 2) \
+        .otherwise(lo.cast("double"))
+    out = staged.withColumn("salary_avg", avg).drop("_pay_text")
+    return out.select(*df.columns, "salary_min", "salary_max", "salary_avg", "salary_note")

@@ -139,10 +139,18 @@ class _TreeBuilder(HTMLParser):
         self.cur.children.append(data)
 
 
+def _drop_cut_tag(html: str) -> str:
+    """A page cut off inside a tag ends with '<...' and no '>': drop that fragment, as a
+    browser does at end of input, instead of showing it as text."""
+    lt = html.rfind("<")
+    return html[:lt] if lt > html.rfind(">") else html
+
+
 def parse(html: str | None) -> Element:
     """Element tree of a page; cut-off or malformed markup yields what was read."""
     b = _TreeBuilder()
     if html:
+        html = _drop_cut_tag(html)
         try:
             b.feed(html)
             b.close()

@@ -25,7 +25,7 @@ from ..operators.postings import known_job_ids
 from ..operators.topk import keep_first
 from ..sources.partitioned import write_by_category
 from ..sources.postings_io import flatten_lists, write_postings_csv, write_postings_json
-from ..sources.snapshots import DETAIL, LIST, read_snapshots
+from ..sources.snapshots import DETAIL, LIST, with_job_id
 
 CARD_COLUMNS = ("job_title", "job_id", "company", "industry", "location", "experience",
                 "education", "salary", "salary_min", "salary_max", "salary_avg", "salary_note",
@@ -47,23 +47,30 @@ _PAGE_COLS = ("snapshot_id", "url", "kind", "page", "fetched_at", "job_id", "htm
 
 @dataclass
 class ParsedPages:
-    """Distinct snapshots (with html) and their two parses (without html)."""
+    """Saved pages (copies kept, with html) and their two parses (one row per snapshot).
+
+    ``keys`` holds (snapshot_id, kind, url) once per snapshot, for ordering work.
+    """
     snapshots: DataFrame
     lists: DataFrame
     details: DataFrame
+    keys: DataFrame
 
 
 def parse_pages(snapshots: DataFrame, persist: bool = False) -> ParsedPages:
-    """Parse every distinct saved page once (lazy; materialise before reusing).
+    """Parse every saved page (lazy; materialise before reusing).
 
-    With ``persist`` the distinct snapshots are cached first, for small
-    micro-batches where recomputing the de-duplication would dominate.
+    Pages are parsed where they are read, so the Python pass runs with the
+    scan's parallelism; repeated arrivals of a snapshot are removed from the
+    parse output, which no longer carries the page body.
+    With ``persist`` the input pages are cached first, for micro-batches.
     """
-    snaps = read_snapshots(snapshots)
+    pages = with_job_id(snapshots)
     if persist:
         from pyspark import StorageLevel
-        snaps = snaps.persist(StorageLevel.MEMORY_AND_DISK)
-    return ParsedPages(snaps, list_pages(snaps), detail_pages(snaps))
+        pages = pages.persist(StorageLevel.MEMORY_AND_DISK)
+    keys = pages.select("snapshot_id", "kind", "url").distinct()
+    return ParsedPages(pages, list_pages(pages), detail_pages(pages), keys)
 
 
 def materialize_pages(parsed: ParsedPages, out_dir: str) -> ParsedPages:
@@ -73,14 +80,15 @@ def materialize_pages(parsed: ParsedPages, out_dir: str) -> ParsedPages:
     lp, dp = os.path.join(out_dir, "parsed_lists"), os.path.join(out_dir, "parsed_details")
     parsed.lists.write.mode("overwrite").parquet(lp)
     parsed.details.write.mode("overwrite").parquet(dp)
-    return ParsedPages(parsed.snapshots, spark.read.parquet(lp), spark.read.parquet(dp))
+    return ParsedPages(parsed.snapshots, spark.read.parquet(lp), spark.read.parquet(dp),
+                       parsed.keys)
 
 
 def persist_pages(parsed: ParsedPages) -> ParsedPages:
     """Keep both parses in executor memory/disk (for short-lived micro-batches)."""
     from pyspark import StorageLevel
     return ParsedPages(parsed.snapshots, parsed.lists.persist(StorageLevel.MEMORY_AND_DISK),
-                       parsed.details.persist(StorageLevel.MEMORY_AND_DISK))
+                       parsed.details.persist(StorageLevel.MEMORY_AND_DISK), parsed.keys)
 
 
 def unpersist_pages(parsed: ParsedPages) -> None:
@@ -88,16 +96,25 @@ def unpersist_pages(parsed: ParsedPages) -> None:
         df.unpersist()
 
 
-def list_pages(snapshots: DataFrame) -> DataFrame:
-    """Parsed search-result pages (distinct snapshots of kind 'list')."""
-    pages = snapshots.where(F.col("kind") == LIST).select(*_PAGE_COLS)
-    return X.parse_list_pages(pages)
+def list_pages(pages: DataFrame) -> DataFrame:
+    """Parsed search-result pages, one row per snapshot (input may hold copies)."""
+    cols = [c for c in _PAGE_COLS if c in pages.columns]
+    parsed = X.parse_list_pages(pages.where(F.col("kind") == LIST).select(*cols))
+    return parsed.dropDuplicates(["snapshot_id"])
+
 
+def detail_pages(pages: DataFrame) -> DataFrame:
+    """Parsed posting pages, one row per snapshot (input may hold copies)."""
+    cols = [c for c in _PAGE_COLS if c in pages.columns]
+    parsed = X.parse_detail_pages(pages.where(F.col("kind") == DETAIL).select(*cols))
+    return parsed.dropDuplicates(["snapshot_id"])
 
-def detail_pages(snapshots: DataFrame) -> DataFrame:
-    """Parsed posting pages (distinct snapshots of kind 'detail')."""
-    pages = snapshots.where(F.col("kind") == DETAIL).select(*_PAGE_COLS)
-    return X.parse_detail_pages(pages)
+
+def failed_pages(pages: DataFrame, failures: DataFrame) -> DataFrame:
+    """Failed pages with id, URL, kind, reason and the untouched HTML, once per snapshot."""
+    return (pages.join(failures, "snapshot_id")
+            .select("snapshot_id", "url", "kind", "reason", "html")
+            .dropDuplicates(["snapshot_id"]))
 
 
 def list_failure_reason():
@@ -130,10 +147,8 @@ def page_failures(parsed_lists: DataFrame, parsed_details: DataFrame) -> DataFra
 
 def quarantine_pages(snapshots: DataFrame) -> DataFrame:
     """Failed pages with id, URL, kind, reason and the untouched HTML."""
-    snaps = read_snapshots(snapshots)
-    failed = page_failures(list_pages(snaps), detail_pages(snaps))
-    return (snaps.join(failed, "snapshot_id")
-            .select("snapshot_id", "url", "kind", "reason", "html"))
+    pages = with_job_id(snapshots)
+    return failed_pages(pages, page_failures(list_pages(pages), detail_pages(pages)))
 
 
 def cards_with_pay(parsed_lists: DataFrame) -> DataFrame:
@@ -141,7 +156,10 @@ def cards_with_pay(parsed_lists: DataFrame) -> DataFrame:
 
 
 def with_owner_page(snapshots: DataFrame) -> DataFrame:
-    """(snapshot_id, owner_id): the list page each snapshot follows in arrival order."""
+    """(snapshot_id, owner_id): the list page each snapshot follows in arrival order.
+
+    Needs one row per snapshot (``ParsedPages.keys`` or distinct snapshots).
+    """
     return latest_marker(snapshots.select("snapshot_id", "kind"), "snapshot_id",
                          F.col("kind") == LIST, "owner_id").select("snapshot_id", "owner_id")
 
@@ -176,7 +194,7 @@ def run_list_crawl(snapshots: DataFrame, out_dir: str) -> ListCrawlOutput:
     the page audit; return both as read from the written files."""
     spark = snapshots.sparkSession
     lp = os.path.join(out_dir, "parsed_lists")
-    list_pages(read_snapshots(snapshots)).write.mode("overwrite").parquet(lp)
+    list_pages(with_job_id(snapshots)).write.mode("overwrite").parquet(lp)
     parsed = spark.read.parquet(lp)
     audit_path = os.path.join(out_dir, "audit")
     X.page_audit(parsed).write.mode("overwrite").parquet(audit_path)
@@ -235,13 +253,11 @@ def run_detail_crawl(listings: DataFrame, snapshots: DataFrame, out_dir: str, st
              "json": os.path.join(out_dir, "postings_json"),
              "rows": os.path.join(out_dir, "postings"),
              "quarantine": os.path.join(out_dir, "quarantine")}
-    snaps = read_snapshots(snapshots)
+    pages = with_job_id(snapshots)
     dp = os.path.join(out_dir, "parsed_details")
-    detail_pages(snaps).write.mode("overwrite").parquet(dp)
+    detail_pages(pages).write.mode("overwrite").parquet(dp)
     parsed = spark.read.parquet(dp)
-    failed = detail_failures(parsed)
-    (snaps.join(failed, "snapshot_id").select("snapshot_id", "url", "kind", "reason", "html")
-     .write.mode("overwrite").parquet(paths["quarantine"]))
+    failed_pages(pages, detail_failures(parsed)).write.mode("overwrite").parquet(paths["quarantine"])
     detail_crawl_enrich(listings, parsed, start, end).write.mode("overwrite").parquet(paths["rows"])
     rows = spark.read.parquet(paths["rows"])
     write_postings_csv(rows, paths["csv"], mode="overwrite")
@@ -268,9 +284,8 @@ def plan_integrated_crawl(parsed: ParsedPages, store: DataFrame) -> CrawlPlan:
     join, which is where the expensive work happens. ``store`` needs only a
     ``job_id`` column.
     """
-    snaps = parsed.snapshots
     failures = page_failures(parsed.lists, parsed.details)
-    owners = with_owner_page(snaps)
+    owners = with_owner_page(parsed.keys)
 
     cards = cards_with_pay(parsed.lists).where(F.col("job_id") != X.NA)
     # Probe the store with the (smaller) set of card ids: the store side is
@@ -291,8 +306,7 @@ def plan_integrated_crawl(parsed: ParsedPages, store: DataFrame) -> CrawlPlan:
                                                       F.col("other_conditions"), strict_skills))
     added = added.select(*POSTING_COLUMNS, "snapshot_id", "card_pos", "fetched_at")
 
-    quarantined = (snaps.join(failures, "snapshot_id")
-                   .select("snapshot_id", "url", "kind", "reason", "html"))
+    quarantined = failed_pages(parsed.snapshots, failures)
     progress = (parsed.lists
                 .select(F.regexp_extract("url", r"\?(.*)&page=[0-9]+$", 1).alias("query_params"),
                         F.col("page"))

@@ -217,3 +217,28 @@ def approx_distinct_postings(listings: DataFrame, rsd: float = DISTINCT_RSD) ->
                  F.approx_count_distinct("job_id", rsd).alias("_est"))
             .select("category", "run_date", "rows",
                     F.least(F.col("_est"), F.col("rows")).cast("bigint").alias("distinct_ids")))
+
+
+def company_size_pay(features: DataFrame) -> DataFrame:
+    """Pay and remote share by company size class and listed-company flag."""
+    return (features.groupBy("company_size", "is_listed")
+            .agg(F.count("*").alias("n"),
+                 F.avg("salary_avg").alias("mean_salary"),
+                 F.median("salary_avg").cast("double").alias("median_salary"),
+                 F.avg(F.col("is_remote").cast("double")).alias("remote_share"))
+            .orderBy("company_size", "is_listed"))
+
+
+def top_hiring_companies(features: DataFrame, k: int = TOP_N) -> DataFrame:
+    """Companies with the most listings: rows, distinct postings and mean pay.
+
+    One staffing company can hold a large share of all rows; the counts and
+    sums aggregate map-side, and the distinct-posting count is planned as a
+    (company, id) pre-aggregation, so that company never lands whole in one task.
+    """
+    stats = (features.where(F.col("company").isNotNull())
+             .groupBy("company")
+             .agg(F.count("*").alias("n"),
+                  F.countDistinct("job_id").alias("postings"),
+                  F.avg("salary_avg").alias("mean_salary")))
+    return top_k(stats, k, [F.desc("n"), F.asc("company")])

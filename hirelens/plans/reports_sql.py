@@ -137,3 +137,13 @@ SELECT bins.bin, w.lo + bins.bin * w.width AS lower, w.lo + (bins.bin + 1) * w.w
        count(placed.bin) AS n
 FROM w, bins LEFT JOIN placed ON placed.bin = bins.bin
 GROUP BY bins.bin, w.lo, w.width ORDER BY bins.bin"""
+
+COMPANY_SIZE_PAY_SQL = f"""{_W}
+SELECT company_size, is_listed, count(*) AS n, avg(salary_avg) AS mean_salary,
+       median(salary_avg) AS median_salary, avg(is_remote::DOUBLE) AS remote_share
+FROM features GROUP BY company_size, is_listed ORDER BY company_size, is_listed"""
+
+TOP_HIRING_COMPANIES_SQL = f"""{_W}
+SELECT company, count(*) AS n, count(DISTINCT job_id) AS postings, avg(salary_avg) AS mean_salary
+FROM features WHERE company IS NOT NULL
+GROUP BY company ORDER BY n DESC, company LIMIT 10"""

@@ -37,6 +37,7 @@ from .sources.postings_io import (POSTING_SCHEMA, postings_from_flat, read_csv_t
                                   read_postings_json, write_postings_csv as write_csv_files,
                                   write_postings_json as write_json_files)
 from .sources.snapshots import read_snapshots as read_snapshots_df
+from .sources.snapshots import with_job_id
 from .sources.tables import JOB_DETAILS, read_table
 
 
@@ -52,10 +53,15 @@ def _snapshots(spark, data_dir):
     return read_snapshots_df(_t(spark, data_dir, "page_snapshots"))
 
 
+def _pages(spark, data_dir):
+    # Copies are kept here; the page parses drop them after parsing.
+    return with_job_id(_t(spark, data_dir, "page_snapshots"))
+
+
 # -- page extraction ----------------------------------------------------------
 
 def _cards(spark, data_dir):
-    return X.cards_from_pages(C.list_pages(_snapshots(spark, data_dir)))
+    return X.cards_from_pages(C.list_pages(_pages(spark, data_dir)))
 
 
 def extract_listings(spark, data_dir):
@@ -78,7 +84,7 @@ def collect_tags(spark, data_dir):
 
 
 def _details(spark, data_dir):
-    return X.detail_records(C.detail_pages(_snapshots(spark, data_dir)))
+    return X.detail_records(C.detail_pages(_pages(spark, data_dir)))
 
 
 def extract_descriptions(spark, data_dir):
@@ -104,7 +110,7 @@ def extract_other_conditions(spark, data_dir):
 
 
 def audit_pages(spark, data_dir):
-    return X.page_audit(C.list_pages(_snapshots(spark, data_dir)))
+    return X.page_audit(C.list_pages(_pages(spark, data_dir)))
 
 
 def quarantine_pages(spark, data_dir):
@@ -374,6 +380,14 @@ def skills_by_education(spark, data_dir):
     return R.skills_by_education(_features(spark, data_dir))
 
 
+def company_size_pay(spark, data_dir):
+    return R.company_size_pay(_features(spark, data_dir))
+
+
+def top_hiring_companies(spark, data_dir):
+    return R.top_hiring_companies(_features(spark, data_dir))
+
+
 def approx_industry_salary_quantiles(spark, data_dir):
     return R.approx_industry_salary_quantiles(_features(spark, data_dir))
 

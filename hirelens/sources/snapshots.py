@@ -21,6 +21,12 @@ def distinct_snapshots(pages: DataFrame) -> DataFrame:
     return pages.distinct()
 
 
+def with_job_id(pages: DataFrame) -> DataFrame:
+    """Saved pages (copies kept) with ``job_id`` for posting pages."""
+    df = bind_schema(pages, PAGE_SNAPSHOTS)
+    return df.withColumn("job_id", F.when(F.col("kind") == DETAIL, job_id_from_url(F.col("url"))))
+
+
 def read_snapshots(pages: DataFrame) -> DataFrame:
     """Distinct saved pages with ``job_id`` for detail pages (text after the last '/job/')."""
     df = distinct_snapshots(bind_schema(pages, PAGE_SNAPSHOTS))

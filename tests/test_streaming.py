@@ -86,7 +86,7 @@ def test_stream_equals_batch_with_stops_and_replays(spark):
     assert set(streamed) == set(batch)
     for k in batch:
         assert streamed[k].job_description == batch[k].job_description
-        assert streamed[k].skills == ",".join(batch[k].skills)
+        assert streamed[k].skills == batch[k].skills
 
     # Replaying a committed batch leaves the additions unchanged.
     paths = IngestPaths(os.path.join(root, "out"))
