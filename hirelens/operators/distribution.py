@@ -16,12 +16,16 @@ from pyspark.sql import functions as F
 WHISKER_IQR = 1.5
 
 
-def box_stats(df: DataFrame, value: str, keys: Sequence[str]) -> DataFrame:
+def box_stats(df: DataFrame, value: str, keys: Sequence[str],
+              few_groups: bool = False) -> DataFrame:
     """Per group: n, q1, median, q3 (linear interpolation), whiskers and outlier count.
 
     A whisker is the furthest value within 1.5 IQR of its quartile, or the
-    quartile itself when no value lies in that band. The quartiles are joined
-    back to the values by group key; the quartile table has one row per group.
+    quartile itself when no value lies in that band. The quartiles (one row
+    per group) are joined back to the values by group key. Pass
+    ``few_groups=True`` when the group count is bounded by construction (ten
+    experience levels, two remote flags): the quartile table is then
+    broadcast, so a group holding most rows is never shuffled into one task.
     """
     vals = df.where(F.col(value).isNotNull()).select(*keys, F.col(value).alias("_v"))
     quart = (vals.groupBy(*keys)
@@ -35,7 +39,8 @@ def box_stats(df: DataFrame, value: str, keys: Sequence[str]) -> DataFrame:
     v = F.col("_v")
     # Values below the low whisker are exactly those below the low fence (and
     # likewise above), so whiskers and outliers come from one more pass.
-    tails = (vals.join(quart, on=list(keys), how="inner")
+    quart_side = F.broadcast(quart) if few_groups else quart
+    tails = (vals.join(quart_side, on=list(keys), how="inner")
              .groupBy(*keys)
              .agg(F.min(F.when((v >= lo_fence) & (v <= F.col("q1")), v)).alias("_wl"),
                   F.max(F.when((v >= F.col("q3")) & (v <= hi_fence), v)).alias("_wh"),

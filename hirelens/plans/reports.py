@@ -114,12 +114,13 @@ def salary_density(features: DataFrame, points: int = DENSITY_POINTS,
 
 def salary_box_by_experience(features: DataFrame) -> DataFrame:
     df = features.where(F.col("experience_level").isNotNull())
-    return (box_stats(df, "salary_avg", ["experience_level", "experience_rank"])
+    # At most ten levels: the quartile table is size-bounded and broadcast.
+    return (box_stats(df, "salary_avg", ["experience_level", "experience_rank"], few_groups=True)
             .orderBy("experience_rank"))
 
 
 def salary_box_by_remote(features: DataFrame) -> DataFrame:
-    return box_stats(features, "salary_avg", ["is_remote"]).orderBy("is_remote")
+    return box_stats(features, "salary_avg", ["is_remote"], few_groups=True).orderBy("is_remote")
 
 
 def remote_by_industry(features: DataFrame, k: int = TOP_N) -> DataFrame:
@@ -198,15 +199,17 @@ def approx_industry_salary_quantiles(features: DataFrame,
 
 
 
-#: Relative standard deviation of the distinct-count sketch.
-DISTINCT_RSD = 0.01
+#: log2 of the HLL sketch size: 2^14 buckets, about 0.8% relative standard error.
+DISTINCT_LG_K = 14
 
 
-def approx_distinct_postings(listings: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
+def approx_distinct_postings(listings: DataFrame, lg_k: int = DISTINCT_LG_K) -> DataFrame:
     """Rows and estimated distinct ids per (category, run date); estimate capped at rows.
 
-    A HyperLogLog++ sketch per group keeps memory fixed however many ids a
-    group holds, and merges map-side.
+    An HLL sketch per group keeps memory fixed (a few KB) however many ids
+    a group holds, and merges map-side. Small groups stay in the sketch's
+    coupon-list mode, where the count is exact, so tiny groups do not suffer
+    register collisions.
     """
     from ..functions.nulls import nulled
     from ..sources.partitioned import with_category_and_date
@@ -214,7 +217,7 @@ def approx_distinct_postings(listings: DataFrame, rsd: float = DISTINCT_RSD) ->
         .withColumn("job_id", nulled("job_id")).where(F.col("job_id").isNotNull())
     return (df.groupBy("category", "run_date")
             .agg(F.count("*").alias("rows"),
-                 F.approx_count_distinct("job_id", rsd).alias("_est"))
+                 F.hll_sketch_estimate(F.hll_sketch_agg("job_id", lg_k)).alias("_est"))
             .select("category", "run_date", "rows",
                     F.least(F.col("_est"), F.col("rows")).cast("bigint").alias("distinct_ids")))
 
