@@ -307,9 +307,11 @@ def plan_integrated_crawl(parsed: ParsedPages, store: DataFrame) -> CrawlPlan:
     added = added.select(*POSTING_COLUMNS, "snapshot_id", "card_pos", "fetched_at")
 
     quarantined = failed_pages(parsed.snapshots, failures)
+    url_page = F.regexp_extract("url", r"&page=([0-9]+)$", 1)
     progress = (parsed.lists
                 .select(F.regexp_extract("url", r"\?(.*)&page=[0-9]+$", 1).alias("query_params"),
-                        F.col("page"))
+                        F.coalesce(F.when(url_page != "", url_page).try_cast("int"),
+                                   F.col("page")).alias("page"))
                 .where(F.col("query_params") != "")
                 .groupBy("query_params").agg(F.max("page").cast("int").alias("last_page")))
     return CrawlPlan(added, quarantined, progress)
