@@ -17,7 +17,7 @@ from ..functions.experience import EXPERIENCE_LEVELS
 from ..functions.titles import PAIR_REPORT_SKILLS, TITLE_SKILLS, match_title_skills
 from ..operators.distribution import box_stats, density_curve, histogram
 from ..operators.topk import top_k
-from .features import FEATURE_COLUMNS, remote_postings, salaried_postings
+from .features import FEATURE_COLUMNS, remote_postings
 
 TOP_N = 10
 HISTOGRAM_BINS = 20

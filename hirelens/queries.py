@@ -8,8 +8,6 @@ the rows read back from what they wrote.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,12 +31,12 @@ from .session import scratch_path
 from .sources import searches as SR
 from .sources.partitioned import read_by_category, with_category_and_date
 from .sources.partitioned import write_by_category as write_by_category_files
-from .sources.postings_io import (POSTING_SCHEMA, postings_from_flat, read_csv_text,
+from .sources.postings_io import (postings_from_flat, read_csv_text,
                                   read_postings_json, write_postings_csv as write_csv_files,
                                   write_postings_json as write_json_files)
 from .sources.snapshots import read_snapshots as read_snapshots_df
 from .sources.snapshots import with_job_id
-from .sources.tables import JOB_DETAILS, read_table
+from .sources.tables import read_table
 
 
 def _t(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
