@@ -24,7 +24,8 @@ from ..operators.positions import slice_by_position
 from ..operators.postings import known_job_ids
 from ..operators.topk import keep_first
 from ..sources.partitioned import write_by_category
-from ..sources.postings_io import flatten_lists, write_postings_csv, write_postings_json
+from ..sources.postings_io import (BOM, CSV_OPTIONS, flatten_lists, write_postings_csv,
+                                   write_postings_json)
 from ..sources.snapshots import DETAIL, LIST, with_job_id
 
 CARD_COLUMNS = ("job_title", "job_id", "company", "industry", "location", "experience",
@@ -204,9 +205,9 @@ def run_list_crawl(snapshots: DataFrame, out_dir: str) -> ListCrawlOutput:
     csv_path = os.path.join(out_dir, "listings_csv")
     if not parted.isEmpty():
         first = parted.columns[0]
-        write_by_category(parted.withColumnRenamed(first, "﻿" + first), csv_path, fmt="csv",
-                          mode="overwrite", header="true", escape='"', multiLine="true",
-                          ignoreLeadingWhiteSpace="false", ignoreTrailingWhiteSpace="false")
+        # The byte-order mark rides on the first header name, so every part file starts with it.
+        write_by_category(parted.withColumnRenamed(first, BOM + first), csv_path, fmt="csv",
+                          mode="overwrite", **CSV_OPTIONS)
     return ListCrawlOutput(rows.drop("fetched_at"), spark.read.parquet(audit_path),
                            csv_path, audit_path)
 
@@ -224,8 +225,7 @@ def detail_crawl_enrich(listings: DataFrame, parsed_details: DataFrame, start: i
     """
     rng = slice_by_position(listings, "seq", start, end)
     present = rng.withColumn("_id", nulled("job_id")).where(F.col("_id").isNotNull())
-    parsed = parsed_details
-    good = X.detail_records(usable_details(parsed),
+    good = X.detail_records(usable_details(parsed_details),
                             tools_default=X.DETAIL_CRAWL_TOOLS_DEFAULT)
     chosen = (keep_first(good, ["url"], [F.col("snapshot_id")])
               .where(F.coalesce(F.col("raw_description"), F.lit("")) != "")

@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 from ..functions.nulls import null_sentinels
 from .tables import bind_schema
 
-BOM = "﻿"
+BOM = "\ufeff"  # byte-order mark written before the header
 LIST_SEPARATOR = ","
 LIST_COLUMNS = ("job_categories", "tools", "work_skills")
 
@@ -36,7 +36,8 @@ POSTING_SCHEMA = T.StructType([
     ]
 ])
 
-_CSV_OPTIONS = {
+#: Options that keep CSV text intact: quoted multi-line values, nothing trimmed.
+CSV_OPTIONS = {
     "header": "true", "multiLine": "true", "escape": '"', "quote": '"', "encoding": "UTF-8",
     "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
 }
@@ -84,7 +85,7 @@ def _strip_bom(df: DataFrame) -> DataFrame:
 
 def read_postings_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read headed posting CSV (BOM optional, multi-line fields) as typed postings."""
-    raw = spark.read.options(**_CSV_OPTIONS).option("inferSchema", "false").csv(path)
+    raw = spark.read.options(**CSV_OPTIONS).option("inferSchema", "false").csv(path)
     return postings_from_flat(_strip_bom(raw))
 
 
@@ -99,13 +100,13 @@ def write_postings_csv(df: DataFrame, path: str, mode: str = "errorifexists") ->
     flat = flatten_lists(df)
     first = flat.columns[0]
     (flat.withColumnRenamed(first, BOM + first)
-     .write.mode(mode).options(**_CSV_OPTIONS).csv(path))
+     .write.mode(mode).options(**CSV_OPTIONS).csv(path))
     return True
 
 
 def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
     """Read headed CSV back as text columns, without trimming or typing."""
-    raw = spark.read.options(**_CSV_OPTIONS).option("inferSchema", "false").csv(path)
+    raw = spark.read.options(**CSV_OPTIONS).option("inferSchema", "false").csv(path)
     return _strip_bom(raw)
 
 
