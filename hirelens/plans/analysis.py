@@ -1,8 +1,8 @@
 """The whole analysis job: every summary table behind the six figures.
 
 The analysis table is prepared once and persisted, then each report runs
-over it. The combined result is a long table of (figure, report, row) with
-each report row as JSON, which is what a dashboard or a notebook reads.
+over it once. The combined result is a long table of (report, figures, row)
+with each report row as JSON, which is what a dashboard or a notebook reads.
 """
 
 from __future__ import annotations
@@ -42,20 +42,23 @@ def report_tables(listings: DataFrame) -> dict[str, DataFrame]:
 
 
 def market_analysis_tables(listings: DataFrame) -> DataFrame:
-    """(figure, report, row) for every figure panel and summary table."""
+    """(report, figures, row): every report row once, with the figures whose panels it feeds
+    ('summary' for the printed tables), and the row as JSON."""
     tables = report_tables(listings)
-    parts = []
-    for name in SUMMARIES:
-        parts.append(_as_rows("summary", name, tables[name]))
+    uses: dict[str, list[str]] = {name: ["summary"] for name in SUMMARIES}
     for figure, names in FIGURES:
         for name in names:
-            parts.append(_as_rows(figure, name, tables[name]))
+            uses.setdefault(name, [])
+            if figure not in uses[name]:
+                uses[name].append(figure)
+    parts = [_as_rows(name, figures, tables[name]) for name, figures in uses.items()]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
 
 
-def _as_rows(figure: str, name: str, df: DataFrame) -> DataFrame:
-    return df.select(F.lit(figure).alias("figure"), F.lit(name).alias("report"),
+def _as_rows(name: str, figures: list[str], df: DataFrame) -> DataFrame:
+    return df.select(F.lit(name).alias("report"),
+                     F.array(*[F.lit(f) for f in figures]).alias("figures"),
                      F.to_json(F.struct(*df.columns)).alias("row"))

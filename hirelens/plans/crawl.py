@@ -50,7 +50,7 @@ _PAGE_COLS = ("snapshot_id", "url", "kind", "page", "fetched_at", "job_id", "htm
 class ParsedPages:
     """Saved pages (copies kept, with html) and their two parses (one row per snapshot).
 
-    ``keys`` holds (snapshot_id, kind, url) once per snapshot, for ordering work.
+    ``keys`` holds (snapshot_id, kind) once per snapshot, for ordering work.
     """
     snapshots: DataFrame
     lists: DataFrame
@@ -70,8 +70,14 @@ def parse_pages(snapshots: DataFrame, persist: bool = False) -> ParsedPages:
     if persist:
         from pyspark import StorageLevel
         pages = pages.persist(StorageLevel.MEMORY_AND_DISK)
-    keys = pages.select("snapshot_id", "kind", "url").distinct()
-    return ParsedPages(pages, list_pages(pages), detail_pages(pages), keys)
+    lists, details = list_pages(pages), detail_pages(pages)
+    return ParsedPages(pages, lists, details, page_keys(lists, details))
+
+
+def page_keys(lists: DataFrame, details: DataFrame) -> DataFrame:
+    """(snapshot_id, kind) once per snapshot, taken from the two de-duplicated parses."""
+    return (lists.select("snapshot_id", F.lit(LIST).alias("kind"))
+            .unionByName(details.select("snapshot_id", F.lit(DETAIL).alias("kind"))))
 
 
 def materialize_pages(parsed: ParsedPages, out_dir: str) -> ParsedPages:
@@ -81,15 +87,16 @@ def materialize_pages(parsed: ParsedPages, out_dir: str) -> ParsedPages:
     lp, dp = os.path.join(out_dir, "parsed_lists"), os.path.join(out_dir, "parsed_details")
     parsed.lists.write.mode("overwrite").parquet(lp)
     parsed.details.write.mode("overwrite").parquet(dp)
-    return ParsedPages(parsed.snapshots, spark.read.parquet(lp), spark.read.parquet(dp),
-                       parsed.keys)
+    lists, details = spark.read.parquet(lp), spark.read.parquet(dp)
+    return ParsedPages(parsed.snapshots, lists, details, page_keys(lists, details))
 
 
 def persist_pages(parsed: ParsedPages) -> ParsedPages:
     """Keep both parses in executor memory/disk (for short-lived micro-batches)."""
     from pyspark import StorageLevel
-    return ParsedPages(parsed.snapshots, parsed.lists.persist(StorageLevel.MEMORY_AND_DISK),
-                       parsed.details.persist(StorageLevel.MEMORY_AND_DISK), parsed.keys)
+    lists = parsed.lists.persist(StorageLevel.MEMORY_AND_DISK)
+    details = parsed.details.persist(StorageLevel.MEMORY_AND_DISK)
+    return ParsedPages(parsed.snapshots, lists, details, page_keys(lists, details))
 
 
 def unpersist_pages(parsed: ParsedPages) -> None:
