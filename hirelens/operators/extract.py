@@ -1,9 +1,12 @@
 """Page extraction as two Arrow batch passes: one over search-result pages, one over
 posting pages.
 
-Each pass ships only (snapshot_id, html) to Python, parses every page once
-and returns raw values; defaults, positional date alignment, id parsing
-and every later step are Spark expressions. Filters that drop pages (known
+Each pass ships the page rows (the html and a few narrow key columns, which
+pass straight through) to Python, parses every page once and returns raw
+values; defaults, positional date alignment, id parsing and every later
+step are Spark expressions. Python memory per task is bounded by the Arrow
+batch size (``spark.sql.execution.arrow.maxRecordsPerBatch``, 1,000 pages
+in :func:`hirelens.session.build_session`). Filters that drop pages (known
 ids, kinds) must be applied *before* a pass: Catalyst cannot push them
 through it.
 """
