@@ -93,10 +93,12 @@ def spread(df: DataFrame) -> DataFrame:
     rules behind it. Inputs with at least as many splits as cores, as any
     large table has, pass through without a shuffle.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:  # sessions without RDD access (Spark Connect): keep the scan as is
+        return df
+    return df.repartition(cores) if splits < cores else df
 
 
 #: Tables whose rows feed CPU-heavy rules (pages, pay and skill text); the search
