@@ -47,9 +47,15 @@ def union_dedup(*batches: DataFrame) -> DataFrame:
 
 
 def latest_details(details: DataFrame) -> DataFrame:
-    """One detail record per id: latest crawl, ties to the smallest description (nulls last)."""
-    return keep_first(details.where(F.col("job_id").isNotNull()), ["job_id"],
-                      [F.desc_nulls_last("crawled_at"), F.asc_nulls_last("job_description")])
+    """One detail record per id: latest crawl, ties to the smallest description (nulls last).
+
+    Remaining columns break any further tie, so the pick never depends on
+    partitioning (exact copies are interchangeable anyway).
+    """
+    order = [F.desc_nulls_last("crawled_at"), F.asc_nulls_last("job_description")]
+    order += [F.asc_nulls_last(c) for c in details.columns
+              if c not in ("job_id", "crawled_at", "job_description")]
+    return keep_first(details.where(F.col("job_id").isNotNull()), ["job_id"], order)
 
 
 def with_skills(details: DataFrame, tagger=strict_skills) -> DataFrame:
