@@ -34,17 +34,18 @@ REMOTE_COLUMNS = ("seq", "job_id", "job_title", "industry", "education", "experi
 
 
 def prepare_features(listings: DataFrame) -> DataFrame:
-    """Feature columns plus ``imputed`` (pay filled by default) and the cleaned title."""
+    """Feature columns plus ``imputed`` (pay filled by default), the cleaned title and the
+    crawl time."""
     parsed = normalize_salaries(listings.select(
         "seq", "job_id", "job_title", "company", "industry", "location", "experience",
-        "education", "tags", "salary"))
+        "education", "tags", "salary", "crawled_at"))
     df = null_sentinels(parsed.drop("salary_note", "salary_min", "salary_max"))
     df = rank_experience(df, "experience")
     df = impute_salaries(df)
     df = flag_tags(df)
     df = classify_company_size(df)
     df = clean_titles(df)
-    return df.select(*FEATURE_COLUMNS, "imputed", "title_lower", "title_clean")
+    return df.select(*FEATURE_COLUMNS, "imputed", "title_lower", "title_clean", "crawled_at")
 
 
 def build_features(listings: DataFrame) -> DataFrame:

@@ -111,7 +111,8 @@ features AS (
          CASE WHEN COALESCE({_LARGE}, false) THEN '大型' ELSE '中小型' END AS company_size,
          parsed_avg IS NULL AS imputed,
          lower(job_title) AS title_lower,
-         regexp_replace(lower(job_title), {_q(_STOP_RE2)}, '', 'g') AS title_clean
+         regexp_replace(lower(job_title), {_q(_STOP_RE2)}, '', 'g') AS title_clean,
+         crawled_at
   FROM ranked
 ),
 title_terms(skill_index, skill) AS (VALUES {_SKILL_VALUES})

@@ -245,3 +245,20 @@ def top_hiring_companies(features: DataFrame, k: int = TOP_N) -> DataFrame:
                   F.countDistinct("job_id").alias("postings"),
                   F.avg("salary_avg").alias("mean_salary")))
     return top_k(stats, k, [F.desc("n"), F.asc("company")])
+
+
+def pay_by_crawl_month(features: DataFrame) -> DataFrame:
+    """Listings, distinct postings and median pay per industry and crawl month (UTC, yyyy-MM).
+
+    Follows the market over time; every aggregate merges map-side and the
+    result has one row per (industry, month).
+    """
+    from ..functions.urls import utc_date_text
+    month = F.concat_ws("-", F.substring(utc_date_text(F.col("crawled_at")), 1, 4),
+                        F.substring(utc_date_text(F.col("crawled_at")), 5, 2))
+    return (features.where(F.col("industry").isNotNull() & F.col("crawled_at").isNotNull())
+            .withColumn("month", month)
+            .groupBy("industry", "month")
+            .agg(F.count("*").alias("n"), F.countDistinct("job_id").alias("postings"),
+                 F.median("salary_avg").cast("double").alias("median_salary"))
+            .orderBy("industry", "month"))

@@ -147,3 +147,9 @@ TOP_HIRING_COMPANIES_SQL = f"""{_W}
 SELECT company, count(*) AS n, count(DISTINCT job_id) AS postings, avg(salary_avg) AS mean_salary
 FROM features WHERE company IS NOT NULL
 GROUP BY company ORDER BY n DESC, company LIMIT 10"""
+
+PAY_BY_CRAWL_MONTH_SQL = f"""{_W}
+SELECT industry, strftime(timezone('UTC', crawled_at), '%Y-%m') AS month, count(*) AS n,
+       count(DISTINCT job_id) AS postings, median(salary_avg) AS median_salary
+FROM features WHERE industry IS NOT NULL AND crawled_at IS NOT NULL
+GROUP BY industry, month ORDER BY industry, month"""

@@ -386,6 +386,10 @@ def top_hiring_companies(spark, data_dir):
     return R.top_hiring_companies(_features(spark, data_dir))
 
 
+def pay_by_crawl_month(spark, data_dir):
+    return R.pay_by_crawl_month(_features(spark, data_dir))
+
+
 def approx_industry_salary_quantiles(spark, data_dir):
     return R.approx_industry_salary_quantiles(_features(spark, data_dir))
 

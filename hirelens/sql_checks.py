@@ -49,6 +49,7 @@ REFERENCE_SQL: dict[str, str] = {
     "salary_histogram": RS.SALARY_HISTOGRAM_SQL,
     "company_size_pay": RS.COMPANY_SIZE_PAY_SQL,
     "top_hiring_companies": RS.TOP_HIRING_COMPANIES_SQL,
+    "pay_by_crawl_month": RS.PAY_BY_CRAWL_MONTH_SQL,
     "known_job_ids": PS.KNOWN_JOB_IDS_SQL,
     "new_postings": PS.NEW_POSTINGS_SQL,
     "dedup_within_page": PS.DEDUP_WITHIN_PAGE_SQL,
