@@ -20,9 +20,11 @@ def write_by_category(df: DataFrame, path: str, fmt: str = "parquet",
                       mode: str = "errorifexists", **options: str) -> None:
     """Write ``df`` (with category and run_date) into category=/run_date= folders.
 
-    Rows are clustered by the two keys first so each task writes few files.
+    Rows are clustered by the two keys first so each task writes few files;
+    the rebalance hint lets adaptive execution split a hot (category, date)
+    over several tasks and merge small ones, instead of one task per key.
     """
-    (df.repartition("category", "run_date")
+    (df.hint("rebalance", "category", "run_date")
      .write.mode(mode).partitionBy("category", "run_date").options(**options).format(fmt).save(path))
 
 
