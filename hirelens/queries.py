@@ -63,21 +63,27 @@ def _cards(spark, data_dir):
 
 
 def extract_listings(spark, data_dir):
+    """One row per job card of every saved search-result page: title, company, industry, location,
+    experience, education, pay text, page URL (N/A when absent)."""
     return _cards(spark, data_dir).select(
         "snapshot_id", "card_pos", "job_title", "company", "industry", "location", "experience",
         "education", "salary", "source_url")
 
 
 def extract_job_ids(spark, data_dir):
+    """Each card's posting id from its title link and the posting-page URL."""
     return X.with_detail_url(_cards(spark, data_dir)).select(
         "snapshot_id", "card_pos", "job_id", "detail_url")
 
 
 def align_update_dates(spark, data_dir):
+    """Each card's update date: the page's n-th date for the n-th card, N/A when the page has
+    fewer dates."""
     return _cards(spark, data_dir).select("snapshot_id", "card_pos", "update_date")
 
 
 def collect_tags(spark, data_dir):
+    """Each card's tags in page order joined with , ."""
     return _cards(spark, data_dir).select("snapshot_id", "card_pos", "tags")
 
 
@@ -86,28 +92,35 @@ def _details(spark, data_dir):
 
 
 def extract_descriptions(spark, data_dir):
+    """Posting-page description by the first description element present, 未知 when empty."""
     return _details(spark, data_dir).select("snapshot_id", "job_id", "job_description")
 
 
 def extract_labelled_fields(spark, data_dir):
+    """Management duty, work shift, remote work and business travel from the labelled rows."""
     return _details(spark, data_dir).select(
         "snapshot_id", "job_id", "management_responsibility", "work_shift", "remote_work", "bt_exp")
 
 
 def extract_value_lists(spark, data_dir):
+    """Job categories, tools and work skills as ordered lists with their defaults."""
     return _details(spark, data_dir).select(
         "snapshot_id", "job_id", "job_categories", "tools", "work_skills")
 
 
 def extract_languages(spark, data_dir):
+    """The language requirement, 不拘 when none."""
     return _details(spark, data_dir).select("snapshot_id", "job_id", "languages")
 
 
 def extract_other_conditions(spark, data_dir):
+    """The other-conditions paragraph, 無 when none."""
     return _details(spark, data_dir).select("snapshot_id", "job_id", "other_conditions")
 
 
 def audit_pages(spark, data_dir):
+    """Per search-result page: card and date counts, empty/short/misaligned/industry-
+    less/challenge flags."""
     return X.page_audit(C.list_pages(_pages(spark, data_dir)))
 
 
@@ -119,24 +132,29 @@ def quarantine_pages(spark, data_dir):
 
 
 def read_snapshots(spark, data_dir):
+    """Saved pages once per snapshot, with the posting id of posting pages."""
     return _snapshots(spark, data_dir)
 
 
 # -- sources and sinks ----------------------------------------------------------
 
 def read_postings_csv(spark, data_dir):
+    """The stored postings typed: absent markers nulled, comma-joined lists split into arrays."""
     return postings_from_flat(_t(spark, data_dir, "posting_store"))
 
 
 def null_sentinels(spark, data_dir):
+    """Listings with absent markers (N/A, empty, pandas NA texts) turned into nulls."""
     return null_sentinels_df(_t(spark, data_dir, "listings"))
 
 
 def resume_point(spark, data_dir):
+    """Per saved search, the last page of its latest progress save, else 1."""
     return SR.resume_point(_t(spark, data_dir, "job_searches"), _t(spark, data_dir, "crawl_progress"))
 
 
 def page_manifest(spark, data_dir):
+    """The search-result page URLs still to crawl per search."""
     return SR.page_manifest(_t(spark, data_dir, "job_searches"), _t(spark, data_dir, "crawl_progress"))
 
 
@@ -174,66 +192,80 @@ def write_by_category(spark, data_dir):
 # -- analysis table and column rules ------------------------------------------------
 
 def build_features(spark, data_dir):
+    """The analysis table: monthly pay (parsed, else default by level), nulls, experience rank,
+    remote/listed flags, company size."""
     return build_features_df(_t(spark, data_dir, "listings"))
 
 
 def normalize_salaries(spark, data_dir):
+    """Monthly min, max, average and a note from pay text."""
     return normalize_salaries_df(_t(spark, data_dir, "listings").select("seq", "salary"))
 
 
 def rank_experience(spark, data_dir):
+    """Experience level and its rank 1-10, null otherwise."""
     return EXP.rank_experience(_t(spark, data_dir, "listings").select("seq", "experience")) \
         .select("seq", "experience_level", "experience_rank")
 
 
 def impute_salaries(spark, data_dir):
+    """Average pay with defaults by experience level filled in, and whether it was filled."""
     df = normalize_salaries_df(_t(spark, data_dir, "listings").select("seq", "salary", "experience"))
     df = EXP.impute_salaries(EXP.rank_experience(df))
     return df.select("seq", "salary_avg", "imputed")
 
 
 def flag_tags(spark, data_dir):
+    """Remote-work and listed-company flags from the tags."""
     return FLG.flag_tags(null_sentinels_df(_t(spark, data_dir, "listings").select("seq", "tags"))) \
         .select("seq", "is_remote", "is_listed")
 
 
 def classify_company_size(spark, data_dir):
+    """大型 or 中小型 from words in the company name."""
     df = null_sentinels_df(_t(spark, data_dir, "listings").select("seq", "company"))
     return FLG.classify_company_size(df).select("seq", "company_size")
 
 
 def clean_titles(spark, data_dir):
+    """Lower-cased titles and titles with role and filler words deleted."""
     df = null_sentinels_df(_t(spark, data_dir, "listings").select("seq", "job_title"))
     return TT.clean_titles(df.where(F.col("job_title").isNotNull())) \
         .select("seq", "title_lower", "title_clean")
 
 
 def match_title_skills(spark, data_dir):
+    """(listing, skill) for each of 22 skill terms found in the cleaned title."""
     df = null_sentinels_df(_t(spark, data_dir, "listings").select("seq", "job_title"))
     df = TT.clean_titles(df.where(F.col("job_title").isNotNull())).select("seq", "title_clean")
     return TT.match_title_skills(df).select("seq", "skill", "skill_index")
 
 
 def salaried_postings(spark, data_dir):
+    """The analysis rows with pay / offering remote work, projected for the reports."""
     return salaried_postings_df(_features(spark, data_dir))
 
 
 def remote_postings(spark, data_dir):
+    """The analysis rows with pay / offering remote work, projected for the reports."""
     return remote_postings_df(_features(spark, data_dir)).select(
         "seq", "job_id", "job_title", "industry", "education", "experience_level", "salary_avg")
 
 
 def tag_skills_strict(spark, data_dir):
+    """Skills named in each description, whole words (with the R rule) or plain substrings."""
     d = _t(spark, data_dir, "job_details")
     return SK.tag_skills_strict(d).select("job_id", "crawled_at", "skills")
 
 
 def tag_skills_loose(spark, data_dir):
+    """Skills named in each description, whole words (with the R rule) or plain substrings."""
     d = _t(spark, data_dir, "job_details")
     return SK.tag_skills_loose(d).select("job_id", "crawled_at", "skills")
 
 
 def merge_skill_sets(spark, data_dir):
+    """Union of the skills of a description and of its other conditions."""
     d = _t(spark, data_dir, "job_details")
     return SK.merge_skill_sets(d).select("job_id", "crawled_at", "skills")
 
@@ -241,31 +273,37 @@ def merge_skill_sets(spark, data_dir):
 # -- posting sets -------------------------------------------------------------
 
 def known_job_ids(spark, data_dir):
+    """Posting ids already in the store."""
     return P.known_job_ids(_t(spark, data_dir, "posting_store"))
 
 
 def new_postings(spark, data_dir):
+    """Listings whose posting is not stored yet."""
     return P.new_postings(_t(spark, data_dir, "listings"), _t(spark, data_dir, "posting_store")) \
         .select("seq", "job_id", "job_title", "company", "source_url")
 
 
 def dedup_within_page(spark, data_dir):
+    """First card per (page, id) and per id."""
     return P.dedup_within_page(_t(spark, data_dir, "listings")) \
         .select("source_url", "job_id", "seq", "job_title", "card_pos")
 
 
 def union_dedup(spark, data_dir):
+    """First card per (page, id) and per id."""
     return P.union_dedup(_t(spark, data_dir, "listings")) \
         .select("job_id", "seq", "job_title", "company", "salary", "source_url", "crawled_at")
 
 
 def enrich_listings(spark, data_dir):
+    """Listings joined with the latest detail record of their posting, with skills."""
     return P.enrich_listings(_t(spark, data_dir, "listings"), _t(spark, data_dir, "job_details")) \
         .select("seq", "job_id", "job_title", "salary", "job_description", "skills",
                 "job_categories", "remote_work", "tools", "work_skills", "detail_crawled_at")
 
 
 def merge_into_store(spark, data_dir):
+    """Insert-only merge of enriched postings into the store; stored rows win."""
     store = postings_from_flat(_t(spark, data_dir, "posting_store"))
     batch = P.enrich_listings(_t(spark, data_dir, "listings"), _t(spark, data_dir, "job_details"))
     return P.merge_into_store(store, batch).select(
@@ -273,19 +311,23 @@ def merge_into_store(spark, data_dir):
 
 
 def detail_fetch_queue(spark, data_dir):
+    """First-seen new posting ids with the posting-page URL still to fetch."""
     return P.detail_fetch_queue(_t(spark, data_dir, "listings"), _t(spark, data_dir, "posting_store"))
 
 
 def description_skill_counts(spark, data_dir):
+    """Distinct postings asking for each skill, from the latest detail records."""
     return P.description_skill_counts(_t(spark, data_dir, "job_details"))
 
 
 def preview_titles(spark, data_dir, n: int = 10):
+    """First ten titles in crawl order; a row range in crawl order."""
     df = null_sentinels_df(_t(spark, data_dir, "listings").select("seq", "job_title"))
     return df.orderBy("seq").limit(n)
 
 
 def slice_postings(spark, data_dir, start: int = 0, end: int | None = None):
+    """First ten titles in crawl order; a row range in crawl order."""
     df = _t(spark, data_dir, "listings").select(
         "seq", "job_id", "job_title", "company", "salary", "source_url")
     return slice_by_position(df, "seq", start, end)
@@ -294,22 +336,27 @@ def slice_postings(spark, data_dir, start: int = 0, end: int | None = None):
 # -- reports --------------------------------------------------------------------
 
 def posting_counts(spark, data_dir):
+    """Row counts (all, with pay, parsed pay) and nulls per analysis column."""
     return R.posting_counts(_features(spark, data_dir))
 
 
 def null_profile(spark, data_dir):
+    """Row counts (all, with pay, parsed pay) and nulls per analysis column."""
     return R.null_profile(_features(spark, data_dir))
 
 
 def experience_distribution(spark, data_dir):
+    """Listings per experience level, all ten levels."""
     return R.experience_distribution(_features(spark, data_dir))
 
 
 def top_industries(spark, data_dir):
+    """Ten biggest industries, and their mean and median pay."""
     return R.top_industries(_features(spark, data_dir))
 
 
 def industry_salary(spark, data_dir):
+    """Ten biggest industries, and their mean and median pay."""
     return R.industry_salary(_features(spark, data_dir))
 
 
@@ -319,82 +366,102 @@ def flagship_industry_pay(spark, data_dir):
 
 
 def location_salary(spark, data_dir):
+    """Mean pay and count per location."""
     return R.location_salary(_features(spark, data_dir))
 
 
 def top_skills(spark, data_dir):
+    """Most-named title skills (all, remote), best-paid title skills."""
     return R.top_skills(_features(spark, data_dir))
 
 
 def skill_salary(spark, data_dir):
+    """Most-named title skills (all, remote), best-paid title skills."""
     return R.skill_salary(_features(spark, data_dir))
 
 
 def salary_histogram(spark, data_dir):
+    """Twenty-bin pay histogram; kernel density on 200 points scaled to it."""
     return R.salary_histogram(_features(spark, data_dir))
 
 
 def salary_density(spark, data_dir):
+    """Twenty-bin pay histogram; kernel density on 200 points scaled to it."""
     return R.salary_density(_features(spark, data_dir))
 
 
 def salary_box_by_experience(spark, data_dir):
+    """Box-plot statistics of pay per level / remote flag."""
     return R.salary_box_by_experience(_features(spark, data_dir))
 
 
 def salary_box_by_remote(spark, data_dir):
+    """Box-plot statistics of pay per level / remote flag."""
     return R.salary_box_by_remote(_features(spark, data_dir))
 
 
 def remote_by_industry(spark, data_dir):
+    """Remote-work listings by industry, by education, and the remote split."""
     return R.remote_by_industry(_features(spark, data_dir))
 
 
 def industry_experience_pivot(spark, data_dir):
+    """Cross-tabs of industry × level and level × remote flag."""
     return R.industry_experience_pivot(_features(spark, data_dir))
 
 
 def skills_by_experience(spark, data_dir):
+    """Most frequent (level, skill) and (education, skill) pairs."""
     return R.skills_by_experience(_features(spark, data_dir))
 
 
 def experience_remote_pivot(spark, data_dir):
+    """Cross-tabs of industry × level and level × remote flag."""
     return R.experience_remote_pivot(_features(spark, data_dir))
 
 
 def remote_distribution(spark, data_dir):
+    """Remote-work listings by industry, by education, and the remote split."""
     return R.remote_distribution(_features(spark, data_dir))
 
 
 def remote_by_education(spark, data_dir):
+    """Remote-work listings by industry, by education, and the remote split."""
     return R.remote_by_education(_features(spark, data_dir))
 
 
 def remote_top_skills(spark, data_dir):
+    """Most-named title skills (all, remote), best-paid title skills."""
     return R.remote_top_skills(_features(spark, data_dir))
 
 
 def skills_by_education(spark, data_dir):
+    """Most frequent (level, skill) and (education, skill) pairs."""
     return R.skills_by_education(_features(spark, data_dir))
 
 
 def company_size_pay(spark, data_dir):
+    """Pay by company size and listed flag; the companies with most listings."""
     return R.company_size_pay(_features(spark, data_dir))
 
 
 def top_hiring_companies(spark, data_dir):
+    """Pay by company size and listed flag; the companies with most listings."""
     return R.top_hiring_companies(_features(spark, data_dir))
 
 
 def pay_by_crawl_month(spark, data_dir):
+    """Listings, distinct postings and median pay per industry and crawl month."""
     return R.pay_by_crawl_month(_features(spark, data_dir))
 
 
 def approx_industry_salary_quantiles(spark, data_dir):
+    """Approximate pay quartiles per industry (bounded sketch)."""
     return R.approx_industry_salary_quantiles(_features(spark, data_dir))
 
 
 def approx_distinct_postings(spark, data_dir):
+    """Estimated distinct postings per category and crawl date (HLL sketch)."""
     return R.approx_distinct_postings(_t(spark, data_dir, "listings"))
 
 
@@ -406,11 +473,15 @@ def market_analysis_report(spark, data_dir):
 # -- crawl jobs -----------------------------------------------------------------
 
 def list_crawl_export(spark, data_dir):
+    """The list crawl: de-duplicated listings with pay, written as BOM CSV per category and date,
+    plus the page audit."""
     out = C.run_list_crawl(_t(spark, data_dir, "page_snapshots"), scratch_path(spark, "list-crawl"))
     return out.listings
 
 
 def detail_crawl_enrich(spark, data_dir, start: int = 0, end: int | None = None):
+    """The detail crawl: listings with posting-page fields and loose skills, written as CSV and
+    JSON Lines."""
     out = C.run_detail_crawl(_t(spark, data_dir, "listings"), _t(spark, data_dir, "page_snapshots"),
                              scratch_path(spark, "detail-crawl"), start, end)
     return out.postings
