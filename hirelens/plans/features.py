@@ -61,3 +61,14 @@ def salaried_postings(features: DataFrame) -> DataFrame:
 def remote_postings(features: DataFrame) -> DataFrame:
     """Rows flagged as offering remote work."""
     return features.where(F.col("is_remote"))
+
+
+def preview_titles(listings: DataFrame, n: int = 10) -> DataFrame:
+    """The first ``n`` titles in crawl order (absent markers nulled); a bounded top-n."""
+    return (null_sentinels(listings.select("seq", "job_title")).orderBy("seq").limit(n))
+
+
+def slice_postings(listings: DataFrame, start: int = 0, end: int | None = None) -> DataFrame:
+    """Listings at 0-based positions [start, end) of crawl order, columns unchanged."""
+    from ..operators.positions import slice_by_position
+    return slice_by_position(listings, "seq", start, end)

@@ -19,12 +19,13 @@ from .functions.nulls import null_sentinels as null_sentinels_df
 from .functions.salary import normalize_salaries as normalize_salaries_df
 from .operators import extract as X
 from .operators import postings as P
-from .operators.positions import slice_by_position
 from .plans import crawl as C
 from .plans import reports as R
 from .plans.analysis import market_analysis_tables
 from .plans.features import build_features as build_features_df
 from .plans.features import prepare_features
+from .plans.features import preview_titles as preview_titles_df
+from .plans.features import slice_postings as slice_postings_df
 from .plans.features import remote_postings as remote_postings_df
 from .plans.features import salaried_postings as salaried_postings_df
 from .session import scratch_path
@@ -322,15 +323,14 @@ def description_skill_counts(spark, data_dir):
 
 def preview_titles(spark, data_dir, n: int = 10):
     """First ten titles in crawl order; a row range in crawl order."""
-    df = null_sentinels_df(_t(spark, data_dir, "listings").select("seq", "job_title"))
-    return df.orderBy("seq").limit(n)
+    return preview_titles_df(_t(spark, data_dir, "listings"), n)
 
 
 def slice_postings(spark, data_dir, start: int = 0, end: int | None = None):
     """First ten titles in crawl order; a row range in crawl order."""
     df = _t(spark, data_dir, "listings").select(
         "seq", "job_id", "job_title", "company", "salary", "source_url")
-    return slice_by_position(df, "seq", start, end)
+    return slice_postings_df(df, start, end)
 
 
 # -- reports --------------------------------------------------------------------
