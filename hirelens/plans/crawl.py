@@ -105,24 +105,28 @@ def unpersist_pages(parsed: ParsedPages) -> None:
 
 
 def list_pages(pages: DataFrame) -> DataFrame:
-    """Parsed search-result pages, one row per snapshot (input may hold copies)."""
+    """Parsed search-result pages, one row per snapshot (input may hold copies).
+
+    Copies of a snapshot are identical and parse identically, so a hash
+    ``distinct`` removes them without sorting the parse output.
+    """
     cols = [c for c in _PAGE_COLS if c in pages.columns]
     parsed = X.parse_list_pages(pages.where(F.col("kind") == LIST).select(*cols))
-    return parsed.dropDuplicates(["snapshot_id"])
+    return parsed.distinct()
 
 
 def detail_pages(pages: DataFrame) -> DataFrame:
     """Parsed posting pages, one row per snapshot (input may hold copies)."""
     cols = [c for c in _PAGE_COLS if c in pages.columns]
     parsed = X.parse_detail_pages(pages.where(F.col("kind") == DETAIL).select(*cols))
-    return parsed.dropDuplicates(["snapshot_id"])
+    return parsed.distinct()
 
 
 def failed_pages(pages: DataFrame, failures: DataFrame) -> DataFrame:
     """Failed pages with id, URL, kind, reason and the untouched HTML, once per snapshot."""
     return (pages.join(failures, "snapshot_id")
             .select("snapshot_id", "url", "kind", "reason", "html")
-            .dropDuplicates(["snapshot_id"]))
+            .distinct())
 
 
 def list_failure_reason():
