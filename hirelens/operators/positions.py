@@ -1,59 +1,59 @@
-"""Dense 0-based row positions in a total order, computed without a global sort task.
+"""Dense 0-based row positions in a total order, without a global sort task.
 
-Rows are cut into range buckets by approximate quantiles of the order key;
-bucket sizes are counted (one row per bucket), turned into start offsets,
-and each row's position is its bucket's offset plus its rank inside the
-bucket. Every step is partitioned: no window or sort over the whole table
-runs in one task, and the only small tables are per bucket.
+Rows are range-partitioned and sorted by the order key, so partitions follow
+each other in key order. A row's position is then the number of rows in the
+partitions before its own plus its index within it. The sorted rows are
+written once below the checkpoint folder: the counts and the rows then come
+from the same partitions, even when an executor is lost in between.
 """
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-#: Rows aimed at per bucket; the number of buckets grows with the table.
-ROWS_PER_BUCKET = 1_000_000
-MAX_BUCKETS = 4096
-
-
-def with_position(df: DataFrame, order_col: str, out: str = "position") -> DataFrame:
-    """Add ``out``: the row's 0-based position in ascending ``order_col`` (must be unique)."""
-    n_rows = df.count()
-    buckets = int(min(max(math.ceil(n_rows / ROWS_PER_BUCKET), 1), MAX_BUCKETS))
-    key = F.col(order_col)
-    if buckets == 1:
-        bucket = F.lit(0)
-    else:
-        # Split points only balance the buckets; positions are counted exactly.
-        fractions = [i / buckets for i in range(1, buckets)]
-        splits = df.select(F.percentile_approx(key, fractions, 10_000)).first()[0]
-        bucket = F.size(F.filter(F.array(*[F.lit(s) for s in splits]), lambda s: s < key))
-    tagged = df.withColumn("_bucket", bucket)
-    sizes = tagged.groupBy("_bucket").agg(F.count("*").alias("_size"))
-    # One row per bucket (at most MAX_BUCKETS), so the running sum and broadcast are bounded.
-    offsets = sizes.select(
-        "_bucket",
-        F.sum("_size").over(Window.orderBy("_bucket")
-                            .rowsBetween(Window.unboundedPreceding, -1)).alias("_offset"))
-    ranked = tagged.withColumn("_rank", F.row_number().over(
-        Window.partitionBy("_bucket").orderBy(key)) - 1)
-    return (ranked.join(F.broadcast(offsets), "_bucket")
-            .withColumn(out, (F.coalesce("_offset", F.lit(0)) + F.col("_rank")).cast("bigint"))
-            .drop("_bucket", "_rank", "_offset"))
+from ..session import scratch_path
+
+#: monotonically_increasing_id() keeps the partition above this bit, the row index below it.
+PARTITION_BIT = 33
+
+
+def with_position(df: DataFrame, *order_cols: str, out: str = "position") -> DataFrame:
+    """Add ``out``: each row's 0-based position in ascending ``order_cols`` (nulls first).
+
+    Rows that tie on every order column get distinct positions in no set order.
+    """
+    spark = df.sparkSession
+    path = scratch_path(spark, "positions")
+    (df.repartitionByRange(*order_cols).sortWithinPartitions(*order_cols)
+     .withColumn("_row", F.monotonically_increasing_id()).write.parquet(path))
+    rows = (spark.read.parquet(path)
+            .withColumn("_part", F.shiftright("_row", PARTITION_BIT))
+            .withColumn("_index", F.col("_row").bitwiseAND((1 << PARTITION_BIT) - 1)))
+    # One row per partition, so the running sum and the broadcast stay small.
+    before = rows.groupBy("_part").agg(F.count("*").alias("_size")).select(
+        "_part", F.coalesce(F.sum("_size").over(
+            Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)),
+            F.lit(0)).alias("_before"))
+    return (rows.join(F.broadcast(before), "_part")
+            .withColumn(out, F.col("_before") + F.col("_index"))
+            .select(*df.columns, out))
 
 
 def slice_by_position(df: DataFrame, order_col: str, start: int = 0,
                       end: int | None = None) -> DataFrame:
-    """Rows whose 0-based position in ``order_col`` order lies in [start, end)."""
+    """Rows whose 0-based position in ``order_col`` order (unique, not null) lies in [start, end).
+
+    Only the keys are numbered; the rows are then read with a plain range
+    filter on the key, which reaches the scan.
+    """
     if start < 0 or (end is not None and end < start):
         raise ValueError("need 0 <= start <= end")
     if start == 0 and end is None:
         return df
-    pos = with_position(df, order_col, "_pos")
-    cond = F.col("_pos") >= start
+    wanted = F.col("_pos") >= start
     if end is not None:
-        cond = cond & (F.col("_pos") < end)
-    return pos.where(cond).drop("_pos")
+        wanted = wanted & (F.col("_pos") < end)
+    low, high = (with_position(df.select(order_col), order_col, out="_pos").where(wanted)
+                 .agg(F.min(order_col), F.max(order_col)).first())
+    return df.where(F.lit(False) if low is None else F.col(order_col).between(low, high))

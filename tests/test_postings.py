@@ -20,11 +20,15 @@ def test_positions_match_sorted_order(spark):
         assert rows == sorted(keys)[start:end]
 
 
-def test_positions_with_many_buckets(spark, monkeypatch):
-    from hirelens.operators import positions
-    monkeypatch.setattr(positions, "ROWS_PER_BUCKET", 7)
+def test_positions_over_many_partitions(spark):
     df = spark.range(0, 300, 3).withColumnRenamed("id", "seq").repartition(4)
-    got = {r.seq: r.position for r in with_position(df, "seq").collect()}
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    spark.conf.set("spark.sql.shuffle.partitions", "40")
+    try:
+        got = {r.seq: r.position for r in with_position(df, "seq").collect()}
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
     assert got == {k: k // 3 for k in range(0, 300, 3)}
 
 
