@@ -31,8 +31,8 @@ from .wordhash import WHITE_SPACE, Words, covered, starts_of_windows, window_has
 #: Residues for each period, such that their differences give every value modulo the period.
 COVERS = {1: (0,), 3: (0, 1), 7: (0, 1, 3), 13: (0, 1, 3, 9), 21: (0, 1, 4, 14, 16)}
 
-#: Bytes of text in a chunk; a chunk and its hashes are held in memory by one task.
-CHUNK_BYTES = 8 << 20
+#: Bytes of text in a chunk; a chunk and its hashes, some 50 times as large, are held by one task.
+CHUNK_BYTES = 2 << 20
 
 HASHES = "bucket int, chunk int, hashes binary, twice binary"
 ANSWERS = "chunk int, hashes binary"
