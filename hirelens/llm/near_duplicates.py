@@ -119,12 +119,12 @@ def _links(rows: DataFrame, members: DataFrame, weights, width: int, threshold:
 def _compare_cells(table: pa.Table, weights: np.ndarray, width: int, threshold: float) -> pa.Table:
     table = table.combine_chunks().sort_by("cell")
     cell, key = (table.column(x).to_numpy() for x in ("cell", "key"))
-    starts = np.flatnonzero(np.append(True, cell[1:] != cell[:-1]))
+    starts, texts = np.flatnonzero(np.append(True, cell[1:] != cell[:-1])), table.column("text").combine_chunks()
     links = []
     for start, end in zip(starts, [*starts[1:], len(cell)], strict=True):
         # A repeated row is there twice; once is enough.
         _, rows = np.unique(key[start:end], return_index=True)
-        shingles = Shingles.of(table.column("text").slice(start, end - start).take(pa.array(rows)), width)
+        shingles = Shingles.of(texts.take(pa.array(start + rows)), width)
         links += [(key[start + rows[i]], key[start + rows[j]])
                   for i, j in similar_texts(shingles, shingles.counts * weights[shingles.slots()], threshold)]
     a, b = np.array(links, np.int64).reshape(-1, 2).T

@@ -30,8 +30,17 @@ class Shingles:
     counts: np.ndarray
 
     @classmethod
-    def of(cls, texts: pa.Array | pa.ChunkedArray, width: int) -> Shingles:
+    def of(cls, texts: pa.Array, width: int) -> Shingles:
         """All runs of ``width`` words; a text of fewer words, but not none, is one shingle."""
+        parts = [cls._of(part.column("text"), width)
+                 for part in slices(pa.record_batch([texts], names=["text"]), "text")]
+        ends = np.cumsum([0] + [len(p.hashes) for p in parts])
+        return cls(np.concatenate([np.zeros(1, np.int64), *[p.first[1:] + n for p, n in zip(parts, ends)]]),
+                   *(np.concatenate([np.zeros(0, t), *[getattr(p, x) for p in parts]])
+                     for x, t in (("hashes", np.uint64), ("counts", np.int64))))
+
+    @classmethod
+    def _of(cls, texts: pa.Array, width: int) -> Shingles:
         words = Words(texts, WHITE_SPACE)
         lengths = np.diff(words.first)
         at = np.flatnonzero(starts_of_windows(words.first, width))

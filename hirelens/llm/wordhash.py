@@ -40,15 +40,19 @@ def text_bytes(texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarra
     return data[offsets[0]:offsets[-1]], offsets - offsets[0]
 
 
+#: Most texts that are worked on together.
+MAX_ROWS = 1 << 15
+
+
 def slices(batch: pa.RecordBatch, column: str, size: int = 1 << 20) -> Iterator[pa.RecordBatch]:
-    """Cut a batch into runs of rows with about ``size`` bytes of text each (one row at least)."""
+    """Cut a batch into runs of up to MAX_ROWS rows and about ``size`` bytes of text (one row at least)."""
     if not batch.num_rows:
         return
     ends = text_bytes(batch.column(column))[1][1:]
     start = 0
     while start < batch.num_rows:
         before = ends[start - 1] if start else 0
-        end = max(start + 1, int(np.searchsorted(ends, before + size, "right")))
+        end = min(max(start + 1, int(np.searchsorted(ends, before + size, "right"))), start + MAX_ROWS)
         yield batch.slice(start, end - start)
         start = end
 
