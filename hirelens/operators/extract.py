@@ -48,6 +48,7 @@ LIST_PASS = T.StructType([
     T.StructField("title", S, True),
     T.StructField("dates", ARR, True),
     T.StructField("cards", T.ArrayType(CARD), True),
+    T.StructField("failed_html", S, True),
 ])
 
 DETAIL_PASS = T.StructType([T.StructField(n, t, True) for n, t in [
@@ -55,6 +56,7 @@ DETAIL_PASS = T.StructType([T.StructField(n, t, True) for n, t in [
     ("has_tables", T.BooleanType()), ("job_description", S), ("job_categories", ARR),
     ("tools", ARR), ("work_skills", ARR), ("languages", S), ("other_conditions", S),
     ("management_responsibility", S), ("work_shift", S), ("remote_work", S), ("bt_exp", S),
+    ("failed_html", S),
 ]])
 
 
@@ -87,11 +89,20 @@ def _page_pass(parse_page, parsed_schema: T.StructType):
 
 
 def _list_page(html):
-    return page_fields.list_page_fields(html)
+    fields = page_fields.list_page_fields(html)
+    return _keep_failed(fields, html, not fields["cards"])
 
 
 def _detail_page(html):
-    return page_fields.detail_page_fields(html)
+    fields = page_fields.detail_page_fields(html)
+    return _keep_failed(fields, html, not fields["has_description"] and not fields["has_tables"])
+
+
+def _keep_failed(fields, html, empty):
+    """Add the html of a page that cannot be used, so that it can be set aside without a join."""
+    if empty or page_fields.CHALLENGE_TITLE in (fields["title"] or ""):
+        return {**fields, "failed_html": html}
+    return fields
 
 
 def _arrow_type(dt: T.DataType) -> pa.DataType:

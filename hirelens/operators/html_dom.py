@@ -16,6 +16,11 @@ VOID_TAGS = frozenset({
     "source", "track", "wbr",
 })
 RAW_TEXT_TAGS = frozenset({"script", "style"})
+#: Start tags that end an open element of the given name, as in a browser.
+CLOSES = {"a": "a", "li": "li"} | dict.fromkeys(
+    ("p", "div", "ul", "ol", "dl", "table", "section", "article", "h1", "h2", "h3", "h4", "h5", "h6", "hr", "form"), "p")
+#: Elements that a start tag looks through for one to end; any other keeps it open.
+INLINE = frozenset({"b", "i", "em", "strong", "u", "s", "small", "font", "span", "a"})
 _HTML_SPACE = re.compile(r"[ \t\n\r\f]+")
 _SPACES = re.compile(r" {2,}")
 _AROUND_NEWLINE = re.compile(r" *\n *")
@@ -102,13 +107,17 @@ class Element:
 
 
 def _render(el: Element, out: list[str]) -> None:
-    for c in el.children:
-        if isinstance(c, str):
+    stack = [iter(el.children)]
+    while stack:
+        c = next(stack[-1], None)
+        if c is None:
+            stack.pop()
+        elif isinstance(c, str):
             out.append(_HTML_SPACE.sub(" ", c))
         elif c.tag == "br":
             out.append("\n")
         elif c.tag not in RAW_TEXT_TAGS:
-            _render(c, out)
+            stack.append(iter(c.children))
 
 
 class _TreeBuilder(HTMLParser):
@@ -118,6 +127,11 @@ class _TreeBuilder(HTMLParser):
         self.cur = self.root
 
     def handle_starttag(self, tag, attrs):
+        node = self.cur
+        while tag in CLOSES and node.tag in INLINE and node.tag != CLOSES[tag]:
+            node = node.parent
+        if node.parent is not None and node.tag == CLOSES.get(tag):
+            self.cur = node.parent
         el = Element(tag, {k: (v if v is not None else "") for k, v in attrs}, self.cur)
         self.cur.children.append(el)
         if tag not in VOID_TAGS:

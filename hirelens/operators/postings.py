@@ -89,6 +89,19 @@ def merge_into_store(store: DataFrame, batch: DataFrame) -> DataFrame:
     return stored.unionByName(fresh.withColumn("origin", F.lit("batch")), allowMissingColumns=True)
 
 
+def append_to_store(batch: DataFrame, path: str) -> DataFrame:
+    """Append the rows that an insert-only merge adds to the store at ``path``; return the whole store.
+
+    The store keeps its columns: those that ``batch`` lacks are null in new
+    rows. Appending the same batch again adds nothing.
+    """
+    spark = batch.sparkSession
+    store = spark.read.parquet(path)
+    fresh = store.limit(0).unionByName(new_rows_for_store(store, batch), allowMissingColumns=True)
+    fresh.select(*store.columns).write.mode("append").parquet(path)
+    return spark.read.schema(store.schema).parquet(path)
+
+
 def new_rows_for_store(store: DataFrame, batch: DataFrame) -> DataFrame:
     """Only the rows an insert-only merge would append (first batch row per unseen id)."""
     known = known_job_ids(store)

@@ -11,7 +11,7 @@ from __future__ import annotations
 import os
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.nulls import nulled
@@ -122,11 +122,14 @@ def detail_pages(pages: DataFrame) -> DataFrame:
     return parsed.distinct()
 
 
-def failed_pages(pages: DataFrame, failures: DataFrame) -> DataFrame:
-    """Failed pages with id, URL, kind, reason and the untouched HTML, once per snapshot."""
-    return (pages.join(failures, "snapshot_id")
-            .select("snapshot_id", "url", "kind", "reason", "html")
-            .distinct())
+def failed_pages(parsed: DataFrame, reason: Column) -> DataFrame:
+    """Unusable pages of a parse with id, URL, kind, reason and the untouched HTML, once per snapshot."""
+    return (parsed.select("snapshot_id", "url", "kind", reason.alias("reason"), F.col("failed_html").alias("html"))
+            .where(F.col("reason").isNotNull()))
+
+
+def all_failed_pages(lists: DataFrame, details: DataFrame) -> DataFrame:
+    return failed_pages(lists, list_failure_reason()).unionByName(failed_pages(details, detail_failure_reason()))
 
 
 def list_failure_reason():
@@ -141,26 +144,10 @@ def detail_failure_reason():
             .when(~F.col("has_description") & ~F.col("has_tables"), F.lit(REASON_NO_CONTENT)))
 
 
-def list_failures(parsed_lists: DataFrame) -> DataFrame:
-    """(snapshot_id, reason) of unusable list pages: challenge, or no cards."""
-    return (parsed_lists.select("snapshot_id", list_failure_reason().alias("reason"))
-            .where(F.col("reason").isNotNull()))
-
-
-def detail_failures(parsed_details: DataFrame) -> DataFrame:
-    """(snapshot_id, reason) of unusable posting pages: challenge, or no content at all."""
-    return (parsed_details.select("snapshot_id", detail_failure_reason().alias("reason"))
-            .where(F.col("reason").isNotNull()))
-
-
-def page_failures(parsed_lists: DataFrame, parsed_details: DataFrame) -> DataFrame:
-    return list_failures(parsed_lists).unionByName(detail_failures(parsed_details))
-
-
 def quarantine_pages(snapshots: DataFrame) -> DataFrame:
     """Failed pages with id, URL, kind, reason and the untouched HTML."""
     pages = with_job_id(snapshots)
-    return failed_pages(pages, page_failures(list_pages(pages), detail_pages(pages)))
+    return all_failed_pages(list_pages(pages), detail_pages(pages))
 
 
 def cards_with_pay(parsed_lists: DataFrame) -> DataFrame:
@@ -268,7 +255,7 @@ def run_detail_crawl(listings: DataFrame, snapshots: DataFrame, out_dir: str, st
     dp = os.path.join(out_dir, "parsed_details")
     detail_pages(pages).write.mode("overwrite").parquet(dp)
     parsed = spark.read.parquet(dp)
-    failed_pages(pages, detail_failures(parsed)).write.mode("overwrite").parquet(paths["quarantine"])
+    failed_pages(parsed, detail_failure_reason()).write.mode("overwrite").parquet(paths["quarantine"])
     detail_crawl_enrich(listings, parsed, start, end).write.mode("overwrite").parquet(paths["rows"])
     rows = spark.read.parquet(paths["rows"])
     write_postings_csv(rows, paths["csv"], mode="overwrite")
@@ -295,7 +282,6 @@ def plan_integrated_crawl(parsed: ParsedPages, store: DataFrame) -> CrawlPlan:
     join, which is where the expensive work happens. ``store`` needs only a
     ``job_id`` column.
     """
-    failures = page_failures(parsed.lists, parsed.details)
     owners = with_owner_page(parsed.keys)
 
     cards = cards_with_pay(parsed.lists).where(F.col("job_id") != X.NA)
@@ -317,7 +303,7 @@ def plan_integrated_crawl(parsed: ParsedPages, store: DataFrame) -> CrawlPlan:
                                                       F.col("other_conditions"), strict_skills))
     added = added.select(*POSTING_COLUMNS, "snapshot_id", "card_pos", "fetched_at")
 
-    quarantined = failed_pages(parsed.snapshots, failures)
+    quarantined = all_failed_pages(parsed.lists, parsed.details)
     url_page = F.regexp_extract("url", r"&page=([0-9]+)$", 1)
     progress = (parsed.lists
                 .select(F.regexp_extract("url", r"\?(.*)&page=[0-9]+$", 1).alias("query_params"),

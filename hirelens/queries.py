@@ -8,6 +8,8 @@ the rows read back from what they wrote.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,6 +22,7 @@ from .functions.salary import normalize_salaries as normalize_salaries_df
 from .operators import extract as X
 from .operators import postings as P
 from .plans import crawl as C
+from .plans import history as H
 from .plans import reports as R
 from .plans.analysis import market_analysis_tables
 from .plans.features import build_features as build_features_df
@@ -304,11 +307,13 @@ def enrich_listings(spark, data_dir):
 
 
 def merge_into_store(spark, data_dir):
-    """Insert-only merge of enriched postings into the store; stored rows win."""
+    """Append the enriched postings that the store lacks to a copy of it; stored rows win."""
+    path = scratch_path(spark, "store")
+    columns = ("job_id", "origin", "seq", "job_title", "salary", "job_description", "tools", "work_skills")
     store = postings_from_flat(_t(spark, data_dir, "posting_store"))
+    store.withColumns({"origin": F.lit("store"), "seq": F.lit(None).cast("bigint")}).select(*columns).write.parquet(path)
     batch = P.enrich_listings(_t(spark, data_dir, "listings"), _t(spark, data_dir, "job_details"))
-    return P.merge_into_store(store, batch).select(
-        "job_id", "origin", "seq", "job_title", "salary", "job_description", "tools", "work_skills")
+    return P.append_to_store(batch.withColumn("origin", F.lit("batch")), path)
 
 
 def detail_fetch_queue(spark, data_dir):
@@ -498,3 +503,33 @@ def integrated_crawl_ingest(spark, data_dir):
                                  _t(spark, data_dir, "posting_store"),
                                  scratch_path(spark, "integrated-crawl"))
     return out.added
+
+
+# -- repeated crawls --------------------------------------------------------------
+
+def skill_pair_counts(spark, data_dir):
+    """How many postings name both of two skills in their titles."""
+    return H.skill_pair_counts(_t(spark, data_dir, "listings"))
+
+
+def stale_postings(spark, data_dir, date="2026-09-30"):
+    """Stored postings that no crawl has seen after ``date``."""
+    pages = with_job_id(_t(spark, data_dir, "page_snapshots"))
+    lists, details = C.list_pages(pages), C.detail_pages(pages)
+    seen = [_t(spark, data_dir, t).select("job_id", F.col("crawled_at").alias("seen_at"))
+            for t in ("listings", "job_details")]
+    seen.append(lists.select(F.explode("cards.job_id").alias("job_id"), F.col("fetched_at").alias("seen_at")))
+    seen.append(details.where(C.detail_failure_reason().isNull()).select("job_id", F.col("fetched_at").alias("seen_at")))
+    return H.stale_postings(_t(spark, data_dir, "posting_store"), reduce(DataFrame.unionAll, seen), date)
+
+
+def posting_change_history(spark, data_dir):
+    """Every version of each posting across crawls, and how its pay changed."""
+    return H.posting_change_history(_t(spark, data_dir, "listings"))
+
+
+def crawl_coverage(spark, data_dir):
+    """Which result pages of each saved search are saved, failed or missing."""
+    lists = C.list_pages(with_job_id(_t(spark, data_dir, "page_snapshots")))
+    attempts = lists.select("url", "fetched_at", C.list_failure_reason().isNotNull().alias("failed"))
+    return H.crawl_coverage(_t(spark, data_dir, "job_searches"), attempts)

@@ -85,33 +85,14 @@ def bind_schema(df: DataFrame, schema: T.StructType) -> DataFrame:
     return df.select(*cols)
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread rows over all cores when the scan yields fewer splits than that.
+def read_table(spark: SparkSession, data_dir: str, name: str,
+               partitions: int | None = None) -> DataFrame:
+    """Read one crawl table (parquet) from ``data_dir`` with its declared schema.
 
-    A table stored as one unsplittable file (a single parquet row group) is
-    scanned by one task, which would serialise the CPU-heavy text and page
-    rules behind it. Inputs with at least as many splits as cores, as any
-    large table has, pass through without a shuffle.
+    ``partitions`` deals the rows out anew, which moves the whole table. It is
+    for small tables that are stored in one piece and feed costly rules.
     """
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:  # sessions without RDD access (Spark Connect): keep the scan as is
-        return df
-    return df.repartition(cores) if splits < cores else df
-
-
-#: Tables whose rows feed CPU-heavy rules (pages, pay and skill text); the search
-#: definitions and resume points are a handful of rows and are read as they are.
-ROW_HEAVY_TABLES = frozenset({"listings", "job_details", "posting_store", "page_snapshots"})
-
-
-def read_table(spark: SparkSession, data_dir: str, name: str,
-               spread_rows: bool | None = None) -> DataFrame:
-    """Read one crawl table (parquet) from ``data_dir`` with its declared schema."""
     df = spark.read.parquet(table_path(data_dir, name))
     schema = SCHEMAS.get(name)
     df = bind_schema(df, schema) if schema is not None else df
-    if spread_rows is None:
-        spread_rows = name in ROW_HEAVY_TABLES
-    return spread(df) if spread_rows else df
+    return df if partitions is None else df.repartition(partitions)

@@ -1,7 +1,5 @@
-import os
-
 from hirelens.session import checkpoint_root, scratch_path
-from hirelens.sources.tables import read_table, spread
+from hirelens.sources.tables import read_table
 
 
 def test_scratch_paths_live_under_the_checkpoint_folder(spark):
@@ -11,12 +9,7 @@ def test_scratch_paths_live_under_the_checkpoint_folder(spark):
     assert a != b and a.startswith(root) and b.startswith(root)
 
 
-def test_spread_only_when_scan_has_few_splits(spark, small_dir):
-    cores = spark.sparkContext.defaultParallelism
-    one = spark.range(100).coalesce(1)
-    assert spread(one).rdd.getNumPartitions() == cores
-    many = spark.range(100).repartition(cores * 2)
-    assert spread(many).rdd.getNumPartitions() == cores * 2
-    small = read_table(spark, small_dir, "job_searches")
-    assert small.count() == 12
-    assert os.path.basename(small_dir) == "sf0.001"
+def test_tables_are_read_without_a_shuffle_unless_asked(spark, small_dir):
+    plan = read_table(spark, small_dir, "listings")._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan
+    assert read_table(spark, small_dir, "job_searches", partitions=3).count() == 12
