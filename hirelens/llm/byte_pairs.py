@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import base64
 import codecs
+import gc
 import re
 from array import array
 from collections.abc import Iterator, Sequence
@@ -29,7 +30,7 @@ SPACE = r"\t-\r \x85\xa0  -     　"
 #: No match of the pattern reaches over the ends of these parts, which are quicker to find.
 PARTS = re.compile(rf" ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
 #: Remembered parts and states are dropped when there are so many, to bound memory.
-MAX_PARTS, MAX_STATES = 200_000, 200_000
+MAX_PARTS, MAX_STATES = 500_000, 200_000
 
 
 class State:
@@ -150,6 +151,7 @@ class BytePairs:
         if key not in self.states:
             if len(self.states) >= MAX_STATES:
                 self._forget()
+                gc.collect()
             self.states[key] = State(*key)
         state.next[byte] = tokens, self.states[key]
         return state.next[byte]
@@ -205,7 +207,12 @@ def encode_texts(docs: DataFrame, vocabulary: BytePairs, id_col: str = "doc_id",
         for batch in batches:
             for start in range(0, batch.num_rows, 500):
                 part = batch.slice(start, 500)
-                ids = pa.array([encode(t.as_py() or "") for t in part.column("text")], pa.binary())
+                # States live long and are dropped all at once; looking for garbage among them is slow.
+                gc.disable()
+                try:
+                    ids = pa.array([encode(t.as_py() or "") for t in part.column("text")], pa.binary())
+                finally:
+                    gc.enable()
                 yield pa.RecordBatch.from_arrays([part.column("id"), ids], ["id", "ids"])
 
     id_type = docs.schema[id_col].dataType.simpleString()
