@@ -30,7 +30,7 @@ SPACE = r"\t-\r \x85\xa0  -     　"
 #: No match of the pattern reaches over the ends of these parts, which are quicker to find.
 PARTS = re.compile(rf" ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
 #: Remembered parts and states are dropped when there are so many, to bound memory.
-MAX_PARTS, MAX_STATES = 500_000, 200_000
+MAX_PARTS, MAX_STATES = 500_000, 300_000
 
 
 class State:
@@ -146,7 +146,8 @@ class BytePairs:
         while settled < len(low) and low[settled] == high[settled]:
             settled += 1
         tokens = low[:settled]
-        before = tokens[-1] if tokens else state.before
+        # The last settled token matters only while the boundary right after it is open.
+        before = None if len(low) > settled else tokens[-1] if tokens else state.before
         key = before, tuple([(since, path[settled:]) for since, path in boundaries])
         if key not in self.states:
             if len(self.states) >= MAX_STATES:
