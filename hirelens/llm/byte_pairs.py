@@ -30,23 +30,14 @@ SPACE = r"\t-\r \x85\xa0  -     　"
 #: No match of the pattern reaches over the ends of these parts, which are quicker to find.
 PARTS = re.compile(rf" ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
 #: Remembered parts and states are dropped when there are so many, to bound memory.
-MAX_PARTS, MAX_STATES = 500_000, 300_000
+MAX_PARTS, MAX_STATES = 250_000, 250_000
 
 
-class State:
-    """What the transducer knows between two bytes.
-
-    ``before`` is the last settled token. ``open`` has the boundaries that the
-    text to come may still use: the bytes since each, and the tokens that lead
-    to it from the settled one. The last is the place reached, if a token ends
-    there.
-    """
-
-    __slots__ = ("before", "open", "next")
-
-    def __init__(self, before: int | None, boundaries: tuple[tuple[bytes, tuple[int, ...]], ...]):
-        self.before, self.open = before, boundaries
-        self.next: dict[int, tuple[tuple[int, ...], State]] = {}
+#: What the transducer knows between two bytes. First the last settled token, or
+#: None where it no longer matters. Then the boundaries that the text to come may
+#: still use: the bytes since each, and the tokens that lead to it from the settled
+#: one. The last boundary is the place reached, if a token ends there.
+State = tuple[int | None, tuple[tuple[bytes, tuple[int, ...]], ...]]
 
 
 class BytePairs:
@@ -74,12 +65,19 @@ class BytePairs:
         self.halves: dict[bytes, list[bytes]] = {}
         self.parts: dict[str, bytes] = {}
         self.split = regex.compile(PATTERN).findall
+        self.states: list[State] = []
+        self.numbers: dict[State, int] = {}
+        #: From 256 times a state's number plus the next byte: the tokens settled, and 256 times the next state's number.
+        self.moves: dict[int, tuple[tuple[int, ...], int]] = {}
+        self.pairs: dict[tuple[int | None, int], bool] = {}
         self._forget()
 
     def _forget(self) -> None:
-        self.start = State(None, ((b"", ()),))
-        self.states: dict[tuple, State] = {}
-        self.pairs: dict[tuple[int | None, int], bool] = {}
+        start = None, ((b"", ()),)
+        self.states[:] = [start]
+        self.numbers = {start: 0}
+        self.moves.clear()
+        self.pairs.clear()
 
     def merge(self, text: bytes, n: int = 1) -> list[bytes]:
         """Encode by the definition: merge the neighbours of lowest rank, while any, down to n parts."""
@@ -128,15 +126,16 @@ class BytePairs:
                 before is None or self._follows(self.tokens[before], text))
         return self.pairs[pair]
 
-    def _advance(self, state: State, byte: int) -> tuple[tuple[int, ...], State]:
-        last, reached, boundaries = bytes([byte]), None, []
-        for since, path in state.open:
+    def _advance(self, move: int) -> tuple[tuple[int, ...], int]:
+        settled_last, still_open = self.states[move >> 8]
+        last, reached, boundaries = bytes([move & 255]), None, []
+        for since, path in still_open:
             since += last
             if since in self.prefixes:
                 boundaries.append((since, path))
             if reached is None and since in self.ranks:
                 token = self.ranks[since]
-                if self._ends_with(path[-1] if path else state.before, token):
+                if self._ends_with(path[-1] if path else settled_last, token):
                     reached = *path, token
         if reached is not None:
             boundaries.append((b"", reached))
@@ -147,23 +146,25 @@ class BytePairs:
             settled += 1
         tokens = low[:settled]
         # The last settled token matters only while the boundary right after it is open.
-        before = None if len(low) > settled else tokens[-1] if tokens else state.before
-        key = before, tuple([(since, path[settled:]) for since, path in boundaries])
-        if key not in self.states:
-            if len(self.states) >= MAX_STATES:
-                self._forget()
-                gc.collect()
-            self.states[key] = State(*key)
-        state.next[byte] = tokens, self.states[key]
-        return state.next[byte]
+        before = None if len(low) > settled else tokens[-1] if tokens else settled_last
+        state = before, tuple([(since, path[settled:]) for since, path in boundaries])
+        full = len(self.states) >= MAX_STATES
+        if full:
+            self._forget()
+        number = self.numbers.setdefault(state, len(self.states))
+        if number == len(self.states):
+            self.states.append(state)
+        if not full:
+            self.moves[move] = tokens, number << 8
+        return tokens, number << 8
 
     def transduce(self, piece: bytes) -> list[int]:
         """Encode one match of the pattern, byte by byte."""
-        out, state = [], self.start
+        out, state, moves = [], 0, self.moves
         for byte in piece:
-            tokens, state = state.next.get(byte) or self._advance(state, byte)
+            tokens, state = moves.get(state + byte) or self._advance(state + byte)
             out += tokens
-        return out + list(state.open[-1][1])
+        return out + list(self.states[state >> 8][1][-1][1])
 
     def _encode_part(self, part: str) -> bytes:
         ids = array("I")
@@ -208,7 +209,7 @@ def encode_texts(docs: DataFrame, vocabulary: BytePairs, id_col: str = "doc_id",
         for batch in batches:
             for start in range(0, batch.num_rows, 500):
                 part = batch.slice(start, 500)
-                # States live long and are dropped all at once; looking for garbage among them is slow.
+                # What the transducer remembers has no cycles; looking for garbage in it is slow.
                 gc.disable()
                 try:
                     ids = pa.array([encode(t.as_py() or "") for t in part.column("text")], pa.binary())
