@@ -59,16 +59,24 @@ def _parents(rows: DataFrame) -> DataFrame:
 
 
 def _places(parents: DataFrame) -> DataFrame:
-    """(scope, order, parent, root, depth): each round doubles how far up a message looks."""
-    spark = parents.sparkSession
-    state = parents.select("*", F.col("parent").alias("root"), F.lit(1).alias("depth"), F.lit(True).alias("open"))
+    """(scope, order, parent, root, depth): each round doubles how far up a message looks.
+
+    Messages that have found the first of their conversation take no part in later rounds.
+    """
+    spark, paths = parents.sparkSession, []
+    state = parents.select("*", F.col("parent").alias("root"), F.lit(1).alias("depth"), F.lit(False).alias("found"))
     while True:
-        path = scratch_path(spark, "quotations")
-        state.write.parquet(path)
-        state = spark.read.parquet(path)
-        if state.where("open").isEmpty():
-            return state.drop("open")
-        up = state.select("scope", F.col("order").alias("root"), F.col("root").alias("up"), F.col("depth").alias("more"))
-        state = state.join(up, ["scope", "root"], "left").select(
+        paths.append(scratch_path(spark, "quotations"))
+        state.write.parquet(paths[-1])
+        found = spark.read.parquet(*paths).where("found")
+        seeking = spark.read.parquet(paths[-1]).where("not found")
+        if seeking.isEmpty():
+            return found.drop("found")
+        up = found.unionByName(seeking).select(
+            "scope", F.col("order").alias("root"), F.col("root").alias("up"), F.col("depth").alias("more"),
+            F.col("found").alias("ends"))
+        # A message without a row quotes nothing: it is the first of its conversation.
+        state = seeking.drop("found").join(up, ["scope", "root"], "left").select(
             "scope", "order", "parent", F.coalesce("up", "root").alias("root"),
-            (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"), F.col("up").isNotNull().alias("open"))
+            (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"),
+            F.coalesce("ends", F.lit(True)).alias("found"))
