@@ -27,8 +27,8 @@ def _let(value: Column, use: Callable[[Column], Column]) -> Column:
 def syncmers(text: Column) -> Column:
     """The closed syncmers of a text as an array of (place, hash), place in words from 0.
 
-    Words are what white space separates. A text of fewer than ``WIDTH`` words
-    is one run; an empty or null text has none.
+    Words are what white space separates. A text without a closed syncmer, as
+    one of fewer than ``WIDTH`` words, is one run; an empty or null text has none.
     """
     words = F.filter(F.split(F.coalesce(text, F.lit("")), r"[ \t-\r]+"), lambda w: w != "")
 
@@ -39,8 +39,8 @@ def syncmers(text: Column) -> Column:
             return F.when(rest[-1].isNotNull() & at_edge,
                           F.struct(place.alias("place"), F.xxhash64(first, *rest).alias("hash")))
         short = F.struct(F.lit(0).alias("place"), F.xxhash64(hashes).alias("hash"))
-        return F.when(F.size(hashes) >= WIDTH, F.filter(F.transform(hashes, run), lambda s: s.isNotNull())) \
-            .when(F.size(hashes) > 0, F.array(short)).otherwise(F.array().cast("array<struct<place:int,hash:bigint>>"))
+        return _let(F.filter(F.transform(hashes, run), lambda s: s.isNotNull()), lambda found: F.when(
+            (F.size(found) > 0) | (F.size(hashes) == 0), found).otherwise(F.array(short)))
 
     return _let(F.transform(words, lambda w: F.xxhash64(w)), choose)
 

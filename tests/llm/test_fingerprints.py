@@ -34,3 +34,10 @@ def test_fingerprints_and_likeness(spark):
     pairs = spark.createDataFrame([(prints[0], p) for p in prints], "a string, b string")
     near = [r[0] for r in pairs.select(likeness(F.col("a"), F.col("b"))).collect()]
     assert near[0] == near[1] == 1 and near[2] > 0.9 and near[3] == near[4] == 0
+
+
+def test_short_texts_without_a_syncmer_are_told_apart(spark):
+    texts = [" ".join(f"s{n}x{i}x{j}" for j in range(n)) for n in (5, 6, 7, 8) for i in range(100)]
+    prints = [r[0] for r in spark.createDataFrame([(t,) for t in texts], "text string")
+              .select(fingerprint(F.col("text"))).collect()]
+    assert "" not in prints and len(set(prints)) == len(texts)
