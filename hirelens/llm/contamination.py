@@ -39,7 +39,7 @@ class Phrases:
         words = Words(items.column("text"), PUNCTUATION, LOWER)
         lengths = np.diff(words.first)
         self.width = width
-        self.names = [str(x) for x in items.column("item").to_pylist()]
+        self.names = items.column("item").to_pylist()
         self.vocabulary = np.unique(words.hashes)
         symbols = np.append(np.searchsorted(self.vocabulary, words.hashes) + 1, np.zeros(width, np.int64))
         item = np.repeat(np.arange(len(lengths)), np.maximum(lengths - width + 1, lengths > 0))
@@ -86,11 +86,12 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, id_col: str =
     cover, n_hit their total length, and ``items`` the ids of the items with a
     phrase in the text, sorted as strings. Null texts and items have no words;
     items without words match nothing; rows that share an item id count as one
-    item. Repeated rows each get their result. Other columns are not read.
+    item, and one without an id counts for the spans only. Repeated rows each get
+    their result. Other columns are not read.
     """
     spark = docs.sparkSession
     items = benchmark.select(F.col(item_col).cast("string").alias("item"), F.col(item_text_col).alias("text")
-                             ).where(F.col("item").isNotNull() & F.col("text").isNotNull())
+                             ).where(F.col("text").isNotNull())
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     n_blocks = int(size // BLOCK_BYTES) + 1
     id_type = docs.schema[id_col].dataType.simpleString()
@@ -130,7 +131,7 @@ def _find(batch: pa.RecordBatch, phrases: Phrases, last: bool) -> pa.RecordBatch
         row = np.repeat(np.arange(rows), np.diff(spans.offsets.to_numpy()))
         start, end = (flat.field(x).to_numpy() + first[row] for x in ("start", "end"))
         hit |= covered(start, end - start, len(words))
-    names: list[set[str]] = [set(x) for x in items.to_pylist()]
+    names: list[set[str | None]] = [set(x) for x in items.to_pylist()]
     owner = np.searchsorted(first, at, "right") - 1
     for row, k in np.unique(np.stack([owner, phrase], axis=1), axis=0):
         names[row].update(phrases.names[i] for i in phrases.items[phrases.first_item[k]:phrases.first_item[k + 1]])
@@ -147,5 +148,5 @@ def _find(batch: pa.RecordBatch, phrases: Phrases, last: bool) -> pa.RecordBatch
     text = pa.nulls(rows, pa.string()) if last else batch.column("text")
     return pa.RecordBatch.from_arrays(
         [batch.column("id"), text, pa.array(np.diff(first)), spans,
-         pa.array([sorted(x) for x in names], pa.list_(pa.string()))],
+         pa.array([sorted(x - {None}) for x in names], pa.list_(pa.string()))],
         ["id", "text", "n_words", "spans", "items"])

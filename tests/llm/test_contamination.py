@@ -23,7 +23,7 @@ def brute_force(text, items, width):
             for j in range(len(words) - len(phrase) + 1):
                 if words[j:j + len(phrase)] == phrase:
                     hit.update(range(j, j + len(phrase)))
-                    names.add(str(name))
+                    names.update([] if name is None else [str(name)])
     return len(words), sorted(hit), sorted(names)
 
 
@@ -44,7 +44,6 @@ def test_matches_brute_force(spark, monkeypatch, width, block, shard):
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string").selectExpr("*", "1 as items")
     bench = spark.createDataFrame(items, "item_id int, text string")
     rows = {r.doc_id: r for r in find_benchmark_passages(docs, bench, width=width).collect()}
-    items = [x for x in items if x[0] is not None]
     for i, text in enumerate(texts):
         r = rows[i]
         hit = [k for s in r["spans"] for k in range(s.start, s.end)]
@@ -52,6 +51,13 @@ def test_matches_brute_force(spark, monkeypatch, width, block, shard):
         assert r.n_hit == len(hit)
 
 
+def test_items_without_an_id_are_found(spark):
+    docs = spark.createDataFrame([(1, "x a b y c")], "doc_id int, text string")
+    bench = spark.createDataFrame([(None, "a b"), (7, "c")], "item_id int, text string")
+    (row,) = find_benchmark_passages(docs, bench).collect()
+    assert (row.n_hit, [tuple(s) for s in row.spans], row["items"]) == (3, [(1, 3), (4, 5)], ["7"])
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([(1, "a b")], "doc_id int, text string")
     bench = spark.createDataFrame([(1, "a b")], "item_id int, text string")
