@@ -21,6 +21,7 @@ from .near_duplicates import near_duplicate_groups
 from .passages import remove_repeated_passages
 from .secrets import RULES, findings, scan
 from .sharding import shard_rows
+from .simhash import simhash_groups
 from .toxicity import score, train
 
 #: Rank file of the vocabulary, in the folder of tokenizers.
@@ -113,3 +114,9 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = [(F.size(kinds) - F.size(F.array_remove(kinds, r.kind))).cast("bigint").alias(f"n_{r.kind}")
               for r in RULES]
     return found.select("doc_id", *counts, F.sha2(spans, 256).alias("base_sha256"), spans.alias("spans"))
+
+
+def simhash_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The SimHash fingerprint of each document and the smallest id among those with similar ones."""
+    found = simhash_groups(table(spark, data_dir, "documents"))
+    return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
