@@ -32,7 +32,12 @@ def category_code(source_url: Column) -> Column:
     return F.substring(code, -CATEGORY_CHARS, CATEGORY_CHARS)
 
 
-def utc_date_text(ts: Column) -> Column:
-    """yyyyMMdd of a timestamp's UTC date, whatever the session time zone."""
+def utc_date(ts: Column) -> Column:
+    """A timestamp's UTC date, whatever the session time zone."""
     days = F.floor(F.unix_micros(ts) / F.lit(86_400_000_000)).cast("int")
-    return F.date_format(F.date_add(F.lit("1970-01-01").cast("date"), days), "yyyyMMdd")
+    return F.date_add(F.lit("1970-01-01").cast("date"), days)
+
+
+def utc_date_text(ts: Column) -> Column:
+    """yyyyMMdd of a timestamp's UTC date."""
+    return F.date_format(utc_date(ts), "yyyyMMdd")

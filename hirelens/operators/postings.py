@@ -8,8 +8,9 @@ broadcast of the growing store.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..functions.nulls import nulled, null_sentinels
 from ..functions.skills import merged_skills, strict_skills
@@ -121,3 +122,33 @@ def description_skill_counts(details: DataFrame) -> DataFrame:
     # One record per posting and distinct tags per record, so a row count is a posting count.
     return (tagged.groupBy("skill").agg(F.count("*").alias("n"))
             .orderBy(F.desc("n"), F.asc("skill")))
+
+
+#: Detail fields in the order of a detail record, and what the extractors write where they found nothing.
+DETAIL_FIELDS = ("job_description", "job_categories", "management_responsibility", "work_shift", "remote_work", "bt_exp",
+                 "languages", "tools", "work_skills", "other_conditions")
+NOT_FOUND = ("未知", "--")
+
+
+def repair_details(store: DataFrame, details: DataFrame) -> DataFrame:
+    """Fill detail fields that stored postings lack from other detail records of the same posting.
+
+    Each field takes its latest value that isn't absent, so fields can come
+    from different records; of values equally late the lowest is taken. Adds
+    ``filled``, the names of the replaced fields. A posting without an id, or
+    without such a record, stays as it is.
+    """
+    def present(c: str) -> Column:
+        if isinstance(store.schema[c].dataType, T.ArrayType):
+            return F.coalesce(F.exists(c, lambda v: ~v.isin(*NOT_FOUND)), F.lit(False))
+        return F.coalesce(~F.col(c).isin(*NOT_FOUND), F.lit(False))
+
+    age = -F.coalesce(F.unix_micros("crawled_at"), F.lit(-2**62))
+    found = null_sentinels(details).where("job_id is not null").groupBy("job_id").agg(
+        *[F.min(F.when(present(c), F.struct(age.alias("age"), F.col(c).alias("value"))))["value"].alias(f"_{c}")
+          for c in DETAIL_FIELDS])
+    lacking = {c: ~present(c) & F.col(f"_{c}").isNotNull() for c in DETAIL_FIELDS}
+    filled = F.filter(F.array(*[F.when(lacks, c) for c, lacks in lacking.items()]), lambda c: c.isNotNull())
+    return store.join(found, "job_id", "left").withColumn("filled", filled).select(*[
+        F.when(lacking[c], F.col(f"_{c}")).otherwise(F.col(c)).alias(c) if c in lacking else F.col(c)
+        for c in store.columns], "filled")

@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.nulls import null_sentinels
+from ..functions.nulls import null_sentinels, nulled
 from ..functions.salary import normalize_salaries
 from ..functions.titles import clean_titles, title_skill_hits
+from ..functions.urls import utc_date
 
 #: A change of any of these starts a new version of a posting.
 VERSIONED = ("job_title", "company", "industry", "location", "experience", "education", "salary", "tags")
@@ -34,7 +35,7 @@ def stale_postings(store: DataFrame, sightings: DataFrame, date: str) -> DataFra
     last = sightings.groupBy("job_id").agg(F.max("seen_at").alias("seen_at"))
     return (stored.join(last, "job_id", "left")
             .select("job_id", "stored_at", F.greatest("stored_at", "seen_at").alias("last_seen"))
-            .where(F.to_date("last_seen") <= F.lit(date).cast("date")))
+            .where(utc_date(F.col("last_seen")) <= F.lit(date).cast("date")))
 
 
 def posting_change_history(listings: DataFrame) -> DataFrame:
@@ -69,3 +70,32 @@ def crawl_coverage(searches: DataFrame, attempts: DataFrame) -> DataFrame:
         "search_id", "page", "url", F.when(F.col("attempts").isNull(), "missing").when(F.col("all_failed"), "failed")
         .otherwise("saved").alias("status"), F.coalesce("attempts", F.lit(0)).cast("bigint").alias("attempts"),
         "last_fetched")
+
+
+#: A posting not seen for more than this many days before the latest crawl has closed.
+CLOSED_AFTER_DAYS = 30
+
+
+def posting_lifetimes(listings: DataFrame, other_sightings: DataFrame) -> DataFrame:
+    """Per industry, how many postings stay online for how long (a Kaplan-Meier curve).
+
+    Postings that are still open count among those at risk up to the days they
+    have been seen for, and never as closed. ``other_sightings`` has job_id and
+    seen_at. One row per industry and number of days at which postings closed.
+    """
+    latest = listings.agg(F.max(utc_date(F.col("crawled_at")))).first()[0]
+    own = listings.select(nulled("job_id").alias("job_id"), F.col("crawled_at").alias("seen_at"), "seq",
+                          nulled("industry").alias("industry"))
+    seen = own.unionByName(other_sightings.select("job_id", "seen_at"), allowMissingColumns=True)
+    day = utc_date(F.col("seen_at"))
+    postings = (seen.where("job_id is not null").groupBy("job_id")
+                .agg(F.min(day).alias("first"), F.max(day).alias("last"), F.min_by("industry", "seq").alias("industry"))
+                .where("industry is not null"))
+    closed = F.datediff(F.lit(latest).cast("date"), F.col("last")) > CLOSED_AFTER_DAYS
+    counts = postings.groupBy("industry", F.datediff("last", "first").alias("days")).agg(
+        F.count("*").alias("n"), F.count_if(closed).alias("closed"))
+    by_days = Window.partitionBy("industry").orderBy("days")
+    curve = counts.withColumn("at_risk", F.sum("n").over(by_days.rowsBetween(0, Window.unboundedFollowing)))
+    curve = curve.where("closed > 0").withColumn("survival", F.product(1 - F.col("closed") / F.col("at_risk")).over(
+        by_days.rowsBetween(Window.unboundedPreceding, 0)))
+    return curve.select("industry", "days", "at_risk", "closed", "survival")

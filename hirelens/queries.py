@@ -18,11 +18,15 @@ from .functions import flags as FLG
 from .functions import skills as SK
 from .functions import titles as TT
 from .functions.nulls import null_sentinels as null_sentinels_df
+from .functions.nulls import nulled
 from .functions.salary import normalize_salaries as normalize_salaries_df
 from .operators import extract as X
 from .operators import postings as P
+from .operators import search as SE
+from .plans import alerts as A
 from .plans import crawl as C
 from .plans import history as H
+from .plans import pay as PAY
 from .plans import reports as R
 from .plans.analysis import market_analysis_tables
 from .plans.features import build_features as build_features_df
@@ -31,11 +35,12 @@ from .plans.features import preview_titles as preview_titles_df
 from .plans.features import slice_postings as slice_postings_df
 from .plans.features import remote_postings as remote_postings_df
 from .plans.features import salaried_postings as salaried_postings_df
+from .plans.skill_terms import discover_skill_terms as discover_skill_terms_df
 from .session import scratch_path
 from .sources import searches as SR
 from .sources.partitioned import read_by_category, with_category_and_date
 from .sources.partitioned import write_by_category as write_by_category_files
-from .sources.postings_io import (postings_from_flat, read_csv_text,
+from .sources.postings_io import (postings_from_flat, read_crawled_csv, read_csv_text,
                                   read_postings_json, write_postings_csv as write_csv_files,
                                   write_postings_json as write_json_files)
 from .sources.snapshots import read_snapshots as read_snapshots_df
@@ -505,6 +510,13 @@ def integrated_crawl_ingest(spark, data_dir):
     return out.added
 
 
+def reload_crawled_postings(spark, data_dir):
+    """The postings that an integrated crawl added, read back from its CSV files with their types."""
+    out = C.run_integrated_crawl(_t(spark, data_dir, "page_snapshots"), _t(spark, data_dir, "posting_store"),
+                                 scratch_path(spark, "integrated-crawl"))
+    return read_crawled_csv(spark, out.paths["csv"])
+
+
 # -- repeated crawls --------------------------------------------------------------
 
 def skill_pair_counts(spark, data_dir):
@@ -533,3 +545,61 @@ def crawl_coverage(spark, data_dir):
     lists = C.list_pages(with_job_id(_t(spark, data_dir, "page_snapshots")))
     attempts = lists.select("url", "fetched_at", C.list_failure_reason().isNotNull().alias("failed"))
     return H.crawl_coverage(_t(spark, data_dir, "job_searches"), attempts)
+
+
+def posting_lifetimes(spark, data_dir):
+    """How long the postings of each industry stay online, with those still open counted as such."""
+    seen = [_t(spark, data_dir, t).select("job_id", F.col(at).alias("seen_at"))
+            for t, at in (("job_details", "crawled_at"), ("posting_store", "stored_at"))]
+    return H.posting_lifetimes(_t(spark, data_dir, "listings"), reduce(DataFrame.unionAll, seen))
+
+
+def repair_stored_postings(spark, data_dir):
+    """Stored postings with missing detail fields filled in, as written to the repaired store."""
+    out = scratch_path(spark, "store")
+    P.repair_details(postings_from_flat(_t(spark, data_dir, "posting_store")), _t(spark, data_dir, "job_details")).write.parquet(out)
+    return spark.read.parquet(out).select("job_id", "filled", *P.DETAIL_FIELDS)
+
+
+# -- pay ----------------------------------------------------------------------------
+
+def pay_cube(spark, data_dir):
+    """Pay by industry, location and experience with all subtotals."""
+    return PAY.pay_cube(build_features_df(_t(spark, data_dir, "listings")))
+
+
+def pay_shift_points(spark, data_dir):
+    """The weeks in which the pay level of an industry shifted for good."""
+    return PAY.pay_shift_points(_t(spark, data_dir, "listings"))
+
+
+def skill_pay_premium(spark, data_dir):
+    """What a skill adds to pay among otherwise equal postings."""
+    return PAY.skill_pay_premium(_t(spark, data_dir, "listings"))
+
+
+def estimate_undisclosed_pay(spark, data_dir):
+    """An estimate of monthly pay for each listing, learned from those that state it."""
+    return PAY.estimate_undisclosed_pay(_t(spark, data_dir, "listings"))
+
+
+# -- for job seekers ------------------------------------------------------------------
+
+def search_postings(spark, data_dir, queries=("資料工程師", "Senior Data Engineer", "Python 數據分析師", "Power BI 報表"), k=20):
+    """The stored postings that match each query best."""
+    path = scratch_path(spark, "search-index")
+    SE.build_index(_t(spark, data_dir, "posting_store").where(nulled("job_id").isNotNull()), path)
+    return SE.search(spark, path, queries, k)
+
+
+def new_job_alerts(spark, data_dir):
+    """The best new postings for each job seeker's profile and day, as written to their digests."""
+    out = scratch_path(spark, "digests")
+    alerts = A.new_job_alerts(_t(spark, data_dir, "listings"), _t(spark, data_dir, "posting_store"))
+    A.write_digests(alerts, out)
+    return spark.read.schema(alerts.schema).parquet(out).select(*alerts.columns)
+
+
+def discover_skill_terms(spark, data_dir):
+    """Words in job descriptions that are used as known skills are."""
+    return discover_skill_terms_df(_t(spark, data_dir, "job_details"))

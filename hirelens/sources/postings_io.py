@@ -8,11 +8,12 @@ JSON Lines keeps arrays intact and leaves null fields out.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..functions.nulls import null_sentinels
+from ..functions.nulls import null_sentinels, nulled
 from .tables import bind_schema
 
 BOM = "\ufeff"  # byte-order mark written before the header
@@ -36,6 +37,16 @@ POSTING_SCHEMA = T.StructType([
     ]
 ])
 
+#: Columns of the postings that the integrated crawl writes, and their types.
+CRAWLED_TYPES = {
+    "job_id": "string", "job_title": "string", "company": "string", "industry": "string", "location": "string",
+    "experience": "string", "education": "string", "salary": "string", "salary_min": "bigint", "salary_max": "bigint",
+    "salary_avg": "double", "salary_note": "string", "tags": "string", "update_date": "string", "source_url": "string",
+    "job_description": "string", "skills": "array<string>", "job_categories": "array<string>",
+    "management_responsibility": "string", "work_shift": "string", "remote_work": "string", "bt_exp": "string",
+    "languages": "string", "tools": "array<string>", "work_skills": "array<string>", "other_conditions": "string",
+}
+
 #: Options that keep CSV text intact: quoted multi-line values, nothing trimmed.
 CSV_OPTIONS = {
     "header": "true", "multiLine": "true", "escape": '"', "quote": '"', "encoding": "UTF-8",
@@ -110,6 +121,43 @@ def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
     return _strip_bom(raw)
 
 
+def read_crawled_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Typed postings, pay and skills included, from the CSV files that the integrated crawl writes.
+
+    Columns are bound by name. Absent markers become nulls in all text but the
+    id; joined lists are split, so a value that held a comma comes back as
+    several. Whole amounts may have a decimal point. No files give no rows.
+    """
+    schema = ", ".join(f"{name} {kind}" for name, kind in CRAWLED_TYPES.items())
+    try:
+        raw = read_csv_text(spark, path)
+    except AnalysisException as error:
+        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
+        return spark.createDataFrame([], schema)
+    raw = bind_schema(raw, T.StructType([T.StructField(name, T.StringType()) for name in CRAWLED_TYPES]))
+    columns = []
+    for name, kind in CRAWLED_TYPES.items():
+        value = F.col(name) if name == "job_id" else nulled(name)
+        if kind == "array<string>":
+            value = split_list(value)
+        elif kind == "bigint":
+            value = value.try_cast("decimal(38,6)").cast("bigint")
+        elif kind == "double":
+            value = value.try_cast("double")
+        columns.append(value.alias(name))
+    return raw.select(*columns)
+
+
+def read_json_arrays(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """The records of all files below ``path``, each file one JSON array that may span many lines.
+
+    Fields are bound by name; a field that a record leaves out is null. A file
+    is read by one task, record by record.
+    """
+    return spark.read.schema(schema).option("multiLine", "true").option("encoding", "UTF-8").json(path)
+
+
 def write_postings_json(df: DataFrame, path: str, mode: str = "errorifexists") -> bool:
     """Write JSON Lines: arrays intact, non-ASCII unescaped, null fields left out."""
     if df.isEmpty():

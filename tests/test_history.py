@@ -1,8 +1,9 @@
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from hirelens.operators.html_dom import parse
 from hirelens.operators.postings import append_to_store
-from hirelens.plans.history import crawl_coverage, posting_change_history, skill_pair_counts, stale_postings
+from hirelens.plans.history import (crawl_coverage, posting_change_history, posting_lifetimes, skill_pair_counts,
+                                    stale_postings)
 from hirelens.session import scratch_path
 
 DAY = [datetime(2026, 9, d) for d in range(1, 30)]
@@ -24,6 +25,19 @@ def test_stale_postings(spark):
     assert stale_postings(store, seen, "2026-09-09").count() == 2
 
 
+def test_stale_postings_use_utc_days_in_any_time_zone(spark):
+    late = datetime.fromisoformat("2026-09-05T20:00:00+00:00")
+    store = spark.createDataFrame([("a", late)], "job_id string, stored_at timestamp")
+    seen = store.limit(0).withColumnRenamed("stored_at", "seen_at")
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Taipei")
+    try:
+        assert stale_postings(store, seen, "2026-09-05").count() == 1
+        assert stale_postings(store, seen, "2026-09-04").count() == 0
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+
+
 def test_a_value_that_returns_starts_a_new_version(spark):
     rows = [(4, "a", "x", "月薪40,000元", DAY[3]), (1, "a", "x", "月薪40,000元", DAY[0]), (2, "a", "x", "月薪40,000元", DAY[1]),
             (3, "a", "x", "月薪50,000元", DAY[2]), (5, "b", "y", None, DAY[0]), (6, "N/A", "z", None, DAY[0])]
@@ -45,6 +59,20 @@ def test_coverage_of_result_pages(spark):
     assert got == [(1, "saved", 2, DAY[1]), (2, "failed", 1, DAY[2]), (3, "missing", 0, None), (4, "missing", 0, None)]
 
 
+def test_lifetimes_count_open_postings_as_at_risk(spark):
+    # Closed after 0, 3 and 3 days; open after 2 and 20.
+    days = {"a": (0, 0), "b": (0, 3), "c": (1, 4), "d": (60, 62), "e": (45, 65), "z": (0, 5)}
+    start = datetime(2026, 6, 1, 12)
+    listings = [(i, j, "X" if j != "z" else "N/A", start + timedelta(days=first)) for i, (j, (first, _)) in enumerate(days.items())]
+    listings += [(99, "a", "Y", start), (98, "N/A", "X", start + timedelta(days=65))]
+    seen = [(j, start + timedelta(days=last)) for j, (_, last) in days.items()] + [("unknown", start)] * 2
+    got = posting_lifetimes(
+        spark.createDataFrame(listings, "seq long, job_id string, industry string, crawled_at timestamp"),
+        spark.createDataFrame(seen, "job_id string, seen_at timestamp")).orderBy("days").collect()
+    assert [tuple(r)[:4] for r in got] == [("X", 0, 5, 1), ("X", 3, 3, 2)]
+    assert abs(got[0].survival - 0.8) < 1e-12 and abs(got[1].survival - 0.8 / 3) < 1e-12
+
+
 def test_appending_twice_adds_nothing(spark):
     path = scratch_path(spark, "store")
     spark.createDataFrame([("a", None, "old"), (None, None, "no id")], "job_id string, seq long, job_title string") \

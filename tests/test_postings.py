@@ -1,4 +1,5 @@
 import os
+from datetime import datetime
 
 import pandas as pd
 from pyspark.sql import functions as F
@@ -110,3 +111,29 @@ def test_description_skill_counts_counts_postings(spark, small_dir):
     ids = read_table(spark, small_dir, "job_details").select("job_id").distinct().count()
     assert max(counts.values()) <= ids
     assert tagged.count() == read_table(spark, small_dir, "job_details").count()
+
+
+def test_repair_takes_the_latest_value_found_for_each_field(spark):
+    fields = P.DETAIL_FIELDS
+    lists = {"job_categories", "tools", "work_skills"}
+    schema = ", ".join(f"{c} {'array<string>' if c in lists else 'string'}" for c in fields)
+
+    def row(**values):
+        return tuple(values.get(c) for c in fields)
+
+    store = spark.createDataFrame([
+        ("a", *row(job_description="kept", languages="未知", tools=["--"], work_skills=["--", "x"])), ("b", *row()),
+        (None, *row())], "job_id string, " + schema)
+    details = spark.createDataFrame([
+        ("a", datetime(2026, 1, 1), *row(job_description="new", languages="早", tools=["b"], work_shift="日班")),
+        ("a", datetime(2026, 1, 3), *row(languages="--", tools=["b", "a"], bt_exp="無")),
+        ("a", datetime(2026, 1, 3), *row(languages="N/A", tools=["a", "z"], bt_exp="無")),
+        ("N/A", datetime(2026, 1, 3), *row(languages="x"))], "job_id string, crawled_at timestamp, " + schema)
+    repaired = P.repair_details(store, details.unionAll(details))
+    got = {r.job_id: r for r in repaired.collect()}
+    assert got["a"].filled == ["work_shift", "bt_exp", "languages", "tools"]
+    assert (got["a"].job_description, got["a"].languages, got["a"].tools, got["a"].work_skills) == (
+        "kept", "早", ["a", "z"], ["--", "x"])
+    assert got["b"].filled == got[None].filled == [] and got[None].languages is None
+    again = P.repair_details(repaired.drop("filled"), details)
+    assert all(r.filled == [] for r in again.collect())
