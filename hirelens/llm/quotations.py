@@ -26,16 +26,20 @@ def link_quotations(messages: DataFrame, scope_col: str, order_col: str, text_co
     a lower one. ``parent`` is the number of the message it replies to or null,
     ``root`` that of the first in its conversation and ``depth`` the replies
     between. Sorted by scope, root and order, each conversation reads in reply
-    order. ``body`` is the text without quoted lines (null: empty). Of several
-    sources the one with most quoted characters counts, then the latest. Rows
+    order. ``body`` is the text without the quoted lines that have a source, and
+    the blank ones among them; other lines that begin with ``>`` are the
+    message's own and stay (null: empty). Of several sources the one with most quoted characters counts, then the latest. Rows
     that share scope and order are one message; a row without either quotes
     nothing and is its own root. Other columns are not read.
     """
     rows = messages.select(F.col(scope_col).alias("scope"), F.col(order_col).alias("order"),
                            F.coalesce(text_col, F.lit("")).alias("text"))
-    parents = _parents(rows)
-    places = _places(parents)
-    body = F.array_join(F.filter(F.split("text", "\r?\n"), lambda x: ~x.rlike(SIGNS)), "\n")
+    path = scratch_path(messages.sparkSession, "quotes")
+    _parents(rows).write.parquet(path)
+    parents = messages.sparkSession.read.parquet(path)
+    places = _places(parents.drop("quoted")).join(parents.select("scope", "order", "quoted"), ["scope", "order"])
+    body = F.array_join(F.filter(F.split("text", "\r?\n"), lambda x, i: F.col("quoted").isNull() | ~(
+        F.array_contains("quoted", i) | x.rlike(SIGNS + r"\s*$"))), "\n")
     return rows.join(places, ["scope", "order"], "left").select(
         F.col("scope").alias(scope_col), F.col("order").alias(order_col), "parent",
         F.coalesce("root", "order").alias("root"), F.coalesce("depth", F.lit(0)).alias("depth"),
@@ -43,19 +47,20 @@ def link_quotations(messages: DataFrame, scope_col: str, order_col: str, text_co
 
 
 def _parents(rows: DataFrame) -> DataFrame:
-    """(scope, order, parent) for each message that quotes an earlier one."""
+    """(scope, order, parent, quoted) for each message that quotes an earlier one; ``quoted`` has its quoted lines' numbers."""
     lines = rows.where("scope is not null and order is not null").select(
-        "scope", "order", F.explode(F.split("text", "\r?\n")).alias("line"))
+        "scope", "order", F.posexplode(F.split("text", "\r?\n")).alias("at", "line"))
     content = F.lower(F.btrim(F.regexp_replace(F.regexp_replace("line", SIGNS, ""), r"\s+", " ")))
-    lines = lines.select("scope", "order", F.length(F.regexp_replace(F.regexp_extract("line", SIGNS, 0), " ", ""))
+    lines = lines.select("scope", "order", "at", F.length(F.regexp_replace(F.regexp_extract("line", SIGNS, 0), " ", ""))
                          .alias("level"), content.alias("content")).where("content != ''").select(
-        "scope", "order", "level", F.length("content").alias("size"), F.md5("content").alias("passage"))
+        "scope", "order", "at", "level", F.length("content").alias("size"), F.md5("content").alias("passage"))
     # One source for each line, however many messages repeat it.
     sources = lines.where("level = 0").groupBy("scope", "passage").agg(F.min("order").alias("source"))
     found = (lines.where("level > 0").join(sources, ["scope", "passage"]).where("source < order")
-             .groupBy("scope", "order", "source").agg(F.min("level").alias("level"), F.sum("size").alias("size")))
+             .groupBy("scope", "order", "source").agg(F.min("level").alias("level"), F.sum("size").alias("size"), F.collect_set("at").alias("quoted")))
     return found.groupBy("scope", "order").agg(
-        F.min_by("source", F.struct("level", -F.col("size"), -F.col("source"))).alias("parent"))
+        F.min_by("source", F.struct("level", -F.col("size"), -F.col("source"))).alias("parent"),
+        F.flatten(F.collect_list("quoted")).alias("quoted"))
 
 
 def _places(parents: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +34,8 @@ MAX_STEMS, LEAST_TEXTS = 2000, 3
 INSULTS = ("idiot", "moron", "stupid", "dumb", "fool", "loser", "trash", "garbage", "scum", "pathetic", "worthless",
            "disgusting", "clown", "jerk", "creep", "imbecile", "imbécile", "idiota", "estúpido", "imbécil",
            "dummkopf", "trottel", "abschaum", "salaud", "connard", "basura")
+#: Without labels, one insult in this many words makes a score of 0.63.
+INSULT_WEIGHT = 20
 #: Words that address the reader, in English, German, French and Spanish.
 SECOND_PERSON = ("you", "your", "yours", "yourself", "u", "ur", "du", "dich", "dir", "dein", "deine", "ihr", "tu",
                  "toi", "te", "ton", "ta", "tes", "vous", "votre", "tú", "ti", "usted", "ustedes", "vosotros")
@@ -141,20 +144,19 @@ def learn_lexicon(texts: DataFrame) -> Lexicon:
 
 @dataclass
 class Model:
-    """A lexicon with the trees and calibration fitted on it, or a constant score without these."""
+    """A lexicon with the trees and calibration fitted on it; without these, insults alone make the score."""
 
     lexicon: Lexicon
     stages: PipelineModel | None
-    rate: float
 
 
 def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
           label_col: str = "toxic") -> Model:
     """Learn from the texts that have a label of 0 or 1.
 
-    Labels of other values and null ids or texts are left out. With fewer than
-    ten texts of either label for the trees, every score is the share of toxic
-    ones (0 if there are none at all).
+    Labels of other values and null ids or texts are left out. Two fifths of the
+    texts make the lexicon, the others the trees. If all of these have the same
+    label there is nothing to learn, and scores rest on the known insults.
     """
     spark = docs.sparkSession
     labels = labels.where(F.col(label_col).isin(0, 1)).groupBy(F.col(id_col).alias("id")).agg(
@@ -166,18 +168,17 @@ def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
     lexicon = learn_lexicon(texts.where("part < 4")) if texts.where("part < 4 and label = 1").limit(1).count() \
         else Lexicon(np.zeros(0, np.uint64), np.zeros(0))
     rows = _add_features(texts.where("part >= 4"), lexicon).select("label", "part", "values").toPandas()
-    rate = float(rows["label"].mean()) if len(rows) else 0.0
-    fit = rows[rows["part"] < 8]
-    if min((fit["label"] == 0).sum(), (fit["label"] == 1).sum()) < 10:
-        return Model(lexicon, None, rate)
+    if rows["label"].nunique() < 2:
+        return Model(lexicon, None)
     known = spark.createDataFrame(rows.astype({"label": float})).withColumn("values", array_to_vector("values"))
-    trees = GBTClassifier(featuresCol="values", labelCol="label", maxIter=20, maxDepth=3, stepSize=0.3,
-                          seed=1).fit(known.where("part < 8"))
-    # With few texts, those of the trees help to calibrate.
-    margins = trees.transform(known.where("part >= 8") if len(rows) > 2000 else known).select(
-        "label", vector_to_array("rawPrediction")[1].alias("margin"))
-    curve = IsotonicRegression(featuresCol="margin", labelCol="label", predictionCol="score").fit(margins)
-    return Model(lexicon, PipelineModel([trees, curve]), rate)
+    trees = GBTClassifier(featuresCol="values", labelCol="label", maxIter=20, maxDepth=3, stepSize=0.3, seed=1)
+    # Each half is scored by trees that saw only the other, so calibration never sees the texts behind a score.
+    halves = [known.where("part < 7"), known.where("part >= 7")]
+    margins = [trees.fit(a).transform(b).select("label", vector_to_array("rawPrediction")[1].alias("margin"))
+               for a, b in (halves, halves[::-1]) if a.head(1)]
+    curve = IsotonicRegression(featuresCol="margin", labelCol="label", predictionCol="score").fit(
+        reduce(DataFrame.unionAll, margins))
+    return Model(lexicon, PipelineModel([trees.fit(known), curve]))
 
 
 def score(docs: DataFrame, model: Model, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -187,9 +188,11 @@ def score(docs: DataFrame, model: Model, id_col: str = "doc_id", text_col: str =
     through; other columns are not read.
     """
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    rows = _add_features(rows, model.lexicon)
     if model.stages is None:
-        return rows.select(F.col("id").alias(id_col), F.lit(model.rate).alias("score"))
+        share = F.col("values")[FEATURES.index("insults per word")]
+        return rows.select(F.col("id").alias(id_col), (1 - F.exp(-INSULT_WEIGHT * share)).alias("score"))
     trees, curve = model.stages.stages
-    scored = trees.transform(_add_features(rows, model.lexicon).withColumn("values", array_to_vector("values")))
+    scored = trees.transform(rows.withColumn("values", array_to_vector("values")))
     return curve.transform(scored.select("id", vector_to_array("rawPrediction")[1].alias("margin"))).select(
         F.col("id").alias(id_col), F.greatest(F.lit(0.0), F.least(F.lit(1.0), "score")).alias("score"))

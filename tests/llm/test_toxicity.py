@@ -37,7 +37,17 @@ def test_odd_rows(spark):
     assert score(docs.limit(0), model).collect() == []
 
 
-def test_without_labels(spark):
-    docs = spark.createDataFrame([(1, "a")], "doc_id int, text string")
-    model = train(docs, spark.createDataFrame([], "doc_id int, toxic int"))
-    assert score(docs, model).collect() == [(1, 0.0)]
+def test_few_labels_still_tell_texts_apart(spark):
+    # Sentences made up for the test.
+    rows = [(i, "what a nice day it is here " * 3 + ("you stupid idiot" if i % 12 == 0 else "my friend"), int(i % 12 == 0))
+            for i in range(90)]
+    labelled = spark.createDataFrame(rows, "doc_id int, text string, toxic int")
+    got = {r.doc_id: r.score for r in score(labelled, train(labelled, labelled)).collect()}
+    assert min(got[i] for i in range(0, 90, 12)) > 0.3 > max(got[i] for i in range(90) if i % 12)
+
+
+def test_without_labels_insults_make_the_score(spark):
+    docs = spark.createDataFrame([(1, "a"), (2, "you idiot"), (3, None)], "doc_id int, text string")
+    for labels in ([], [(1, 0), (2, 0)]):
+        got = {r.doc_id: r.score for r in score(docs, train(docs, spark.createDataFrame(labels, "doc_id int, toxic int"))).collect()}
+        assert got[1] == got[3] == 0 and got[2] > 0.9
