@@ -11,7 +11,6 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -154,9 +153,10 @@ def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
           label_col: str = "toxic") -> Model:
     """Learn from the texts that have a label of 0 or 1.
 
-    Labels of other values and null ids or texts are left out. Two fifths of the
-    texts make the lexicon, the others the trees. If all of these have the same
-    label there is nothing to learn, and scores rest on the known insults.
+    Labels of other values and null ids or texts are left out. Four tenths of
+    the texts make the lexicon, three the trees and three the calibration. If
+    either of the last two has only one label there is nothing to learn from,
+    and scores rest on the known insults.
     """
     spark = docs.sparkSession
     labels = labels.where(F.col(label_col).isin(0, 1)).groupBy(F.col(id_col).alias("id")).agg(
@@ -168,17 +168,16 @@ def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
     lexicon = learn_lexicon(texts.where("part < 4")) if texts.where("part < 4 and label = 1").limit(1).count() \
         else Lexicon(np.zeros(0, np.uint64), np.zeros(0))
     rows = _add_features(texts.where("part >= 4"), lexicon).select("label", "part", "values").toPandas()
-    if rows["label"].nunique() < 2:
+    if min(rows[half]["label"].nunique() for half in (rows["part"] < 7, rows["part"] >= 7)) < 2:
         return Model(lexicon, None)
-    known = spark.createDataFrame(rows.astype({"label": float})).withColumn("values", array_to_vector("values"))
-    trees = GBTClassifier(featuresCol="values", labelCol="label", maxIter=20, maxDepth=3, stepSize=0.3, seed=1)
-    # Each half is scored by trees that saw only the other, so calibration never sees the texts behind a score.
-    halves = [known.where("part < 7"), known.where("part >= 7")]
-    margins = [trees.fit(a).transform(b).select("label", vector_to_array("rawPrediction")[1].alias("margin"))
-               for a, b in (halves, halves[::-1]) if a.head(1)]
-    curve = IsotonicRegression(featuresCol="margin", labelCol="label", predictionCol="score").fit(
-        reduce(DataFrame.unionAll, margins))
-    return Model(lexicon, PipelineModel([trees.fit(known), curve]))
+    # A few megabytes at most: one task for each of the many short steps of a fit.
+    known = spark.createDataFrame(rows.astype({"label": float})).coalesce(1).withColumn("values", array_to_vector("values"))
+    # Calibration only sees texts that the trees did not learn from.
+    learned, unseen = known.where("part < 7"), known.where("part >= 7")
+    trees = GBTClassifier(featuresCol="values", labelCol="label", maxIter=20, maxDepth=3, stepSize=0.3, seed=1).fit(learned)
+    margins = trees.transform(unseen).select("label", vector_to_array("rawPrediction")[1].alias("margin"))
+    curve = IsotonicRegression(featuresCol="margin", labelCol="label", predictionCol="score").fit(margins)
+    return Model(lexicon, PipelineModel([trees, curve]))
 
 
 def score(docs: DataFrame, model: Model, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
