@@ -18,6 +18,14 @@ from ..session import scratch_path
 PARTITION_BIT = 33
 
 
+def unused_name(df: DataFrame, name: str) -> str:
+    """``name``, or a variant of it that no column of ``df`` has."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name = "_" + name
+    return name
+
+
 def with_position(df: DataFrame, *order_cols: str, out: str = "position") -> DataFrame:
     """Add ``out``: each row's 0-based position in ascending ``order_cols`` (nulls first).
 
@@ -25,18 +33,18 @@ def with_position(df: DataFrame, *order_cols: str, out: str = "position") -> Dat
     """
     spark = df.sparkSession
     path = scratch_path(spark, "positions")
+    row, part, before = (unused_name(df, name) for name in ("_row", "_part", "_before"))
     (df.repartitionByRange(*order_cols).sortWithinPartitions(*order_cols)
-     .withColumn("_row", F.monotonically_increasing_id()).write.parquet(path))
-    rows = (spark.read.parquet(path)
-            .withColumn("_part", F.shiftright("_row", PARTITION_BIT))
-            .withColumn("_index", F.col("_row").bitwiseAND((1 << PARTITION_BIT) - 1)))
+     .withColumn(row, F.monotonically_increasing_id()).write.parquet(path))
+    rows = spark.read.parquet(path).withColumn(part, F.shiftright(row, PARTITION_BIT))
     # One row per partition, so the running sum and the broadcast stay small.
-    before = rows.groupBy("_part").agg(F.count("*").alias("_size")).select(
-        "_part", F.coalesce(F.sum("_size").over(
-            Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)),
-            F.lit(0)).alias("_before"))
-    return (rows.join(F.broadcast(before), "_part")
-            .withColumn(out, F.col("_before") + F.col("_index"))
+    earlier = rows.groupBy(part).agg(F.count("*").alias("size")).select(
+        part, F.coalesce(F.sum("size").over(
+            Window.orderBy(part).rowsBetween(Window.unboundedPreceding, -1)),
+            F.lit(0)).alias(before))
+    index = F.col(row).bitwiseAND((1 << PARTITION_BIT) - 1)
+    return (rows.join(F.broadcast(earlier), part)
+            .withColumn(out, F.col(before) + index)
             .select(*df.columns, out))
 
 
