@@ -1,14 +1,15 @@
 """Prepare a training corpus: filter, de-duplicate, clean and encode the documents.
 
 Each stage takes the documents that the one before kept and returns them with
-the same columns; the last returns token ids. A doc_id names one document, so
-rows that repeat it stay or go together. Rows without a doc_id are cleaned but
-never dropped, as nothing can point to them.
+the same columns; the last returns token ids. What a stage decides about a text
+holds for every row with that text, whatever its doc_id: ids may be null or
+repeat. A null text is treated as an empty one.
 """
 
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,37 +18,48 @@ from hirelens.llm import queries as Q
 from hirelens.llm.byte_pairs import BytePairs, encode_texts
 from hirelens.llm.contamination import find_benchmark_passages
 from hirelens.llm.near_duplicates import near_duplicate_groups
-from hirelens.llm.secrets import findings, redact, scan
+from hirelens.llm.secrets import content_id, findings, redact, update_ledger
 from hirelens.llm.toxicity import score, train
+from hirelens.operators.positions import unused_name
 from hirelens.session import scratch_path
 
 
-def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    return docs.join(dropped.select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+def _drop_texts(docs: DataFrame, find: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
+    """``docs`` without the texts that ``find(docs, id_col)`` returns, told by their content."""
+    content = unused_name(docs, "content")
+    rows = docs.withColumn(content, content_id(F.col("text")))
+    return rows.join(find(rows, content).select(content).distinct(), content, "left_anti").select(*docs.columns)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the toxicity model scores at or above its limit."""
     model = train(docs, Q.table(spark, sf_dir, "labels").where(~Q.held_out()))
-    return _without(docs, score(docs, model).where(F.col("score") >= Q.TOXIC))
+    return _drop_texts(docs, lambda rows, content: score(rows, model, content).where(F.col("score") >= Q.TOXIC))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of nearly equal ones."""
-    return _without(docs, near_duplicate_groups(docs).where("doc_id != group_id"))
+    """Keep one row of each group of nearly equal texts: that with the smallest doc_id, null last."""
+    row, path = unused_name(docs, "row"), scratch_path(spark, "numbered")
+    # Written once, so that a row keeps its number when tasks run again.
+    docs.withColumn(row, F.monotonically_increasing_id()).write.parquet(path)
+    rows = spark.read.parquet(path)
+    order = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", F.col(row).alias("row"))
+    groups = near_duplicate_groups(rows.select(order.alias("id"), "text"), "id")
+    dropped = groups.where("id != group_id").select(F.col("id.row").alias(row))
+    return rows.join(dropped, row, "left_anti").select(*docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that consist of benchmark passages to a twentieth or more."""
-    found = find_benchmark_passages(docs, Q.table(spark, sf_dir, "benchmark"))
-    return _without(docs, found.where(Q.is_contaminated()))
+    benchmark = Q.table(spark, sf_dir, "benchmark")
+    return _drop_texts(docs, lambda rows, content: find_benchmark_passages(rows, benchmark, content)
+                       .where(Q.is_contaminated()))
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace secrets in the texts by a mark; every document stays."""
-    path = scratch_path(spark, "secrets-ledger")
-    scan(docs).write.parquet(path)
-    clean = findings(docs, spark.read.parquet(path)).withColumn("text", redact(F.col("text"), F.col("secrets")))
+    ledger = update_ledger(docs, scratch_path(spark, "secrets-ledger"))
+    clean = findings(docs, ledger).withColumn("text", redact(F.col("text"), F.col("secrets")))
     return clean.withColumn("n_chars", F.when(F.size("secrets") > 0, F.char_length("text").cast("bigint"))
                             .otherwise(F.col("n_chars"))).select(*docs.columns)
 

@@ -3,8 +3,10 @@
 A text is the set of its five-word shingles, each weighing its count in the
 text times its inverse document frequency over all texts. Consistent weighted
 samples, cut into bands, propose groups: texts with an equal band, directly or
-through others, form a cluster. Within a cluster the weighted Jaccard
-similarity itself decides, and texts at or above the threshold are linked.
+through others, form a cluster. Within a cluster the Jaccard similarity itself
+decides: texts are linked if they reach the threshold with these weights, or
+with all shingles weighing the same. The second keeps copies together whose few
+edits weigh much beside a passage that very many texts have.
 Groups are the connected components of the links.
 
 Equal texts are one text throughout, so a third of all rows may be copies of
@@ -134,27 +136,32 @@ def _compare_cells(table: pa.Table, weights: np.ndarray, width: int, threshold:
 def similar_texts(shingles: Shingles, weights: np.ndarray, threshold: float) -> list[tuple[int, int]]:
     """Pairs of similar texts that connect all texts linked by similarity, without closing circles.
 
-    Each text is compared with those that are not yet in its group.
+    Two texts are similar if their shingles are, by weight or by number. Each
+    text is compared with those that are not yet in its group.
     """
+    threshold -= 1e-6
     first, n = shingles.first, len(shingles.first) - 1
     _, names = np.unique(shingles.hashes, return_inverse=True)
-    total = np.add.reduceat(weights, first[:-1], dtype=np.float64)
+    total, number = np.add.reduceat(weights, first[:-1], dtype=np.float64), np.diff(first)
     group, links = np.arange(n), []
     own = np.zeros(len(names) and names.max() + 1, np.float32)
     for i in range(n):
         here = slice(first[i], first[i + 1])
         # The similarity is at most the ratio of the totals.
-        others = np.flatnonzero((group != group[i]) & (np.minimum(total, total[i])
-                                                       >= (threshold - 1e-6) * np.maximum(total, total[i])))
+        near = [np.minimum(x, x[i]) >= threshold * np.maximum(x, x[i]) for x in (total, number)]
+        others = np.flatnonzero((group != group[i]) & (near[0] | near[1]))
         if not len(others):
             continue
         own[names[here]] = weights[here]
         lengths = first[others + 1] - first[others]
         ends = np.cumsum(lengths)
         at = np.arange(ends[-1]) + np.repeat(first[others] - ends + lengths, lengths)
-        common = np.add.reduceat(np.minimum(own[names[at]], weights[at]), ends - lengths, dtype=np.float64)
+        mine = own[names[at]]
+        weight = np.add.reduceat(np.minimum(mine, weights[at]), ends - lengths, dtype=np.float64)
+        common = np.add.reduceat(mine > 0, ends - lengths, dtype=np.int64)
         own[names[here]] = 0
-        for j in others[common >= (threshold - 1e-6) * (total[others] + total[i] - common)]:
+        for j in others[(weight >= threshold * (total[others] + total[i] - weight))
+                        | (common >= threshold * (number[others] + number[i] - common))]:
             if group[j] != group[i]:
                 links.append((i, int(j)))
                 group[group == group[j]] = group[i]

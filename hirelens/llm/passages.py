@@ -13,7 +13,7 @@ windows around anchors that repeat are the candidates, and these are exchanged
 in a second round that settles which of them occur twice.
 
 Texts are dealt into chunks by a hash of their content and key. A chunk sends
-each distinct hash once and says whether it saw it twice, so a passage that
+each distinct hash once and is told which of them others sent too, so a passage that
 stands in a third of all texts costs one entry for each chunk, not one for
 each text. Hashes have 64 bits; two different windows are taken for equal only
 if both their anchors and their own hashes collide.
@@ -34,8 +34,8 @@ COVERS = {1: (0,), 3: (0, 1), 7: (0, 1, 3), 13: (0, 1, 3, 9), 21: (0, 1, 4, 14,
 #: Bytes of text in a chunk; a chunk and its hashes, some 50 times as large, are held by one task.
 CHUNK_BYTES = 2 << 20
 
-HASHES = "bucket int, chunk int, hashes binary, twice binary"
-ANSWERS = "chunk int, hashes binary"
+HASHES = "bucket int, chunk int, hash bigint"
+ANSWERS = "chunk int, hash bigint"
 RESULT = "id {}, n_words bigint, n_removed bigint, kept_text string"
 
 
@@ -104,25 +104,21 @@ def _candidates(words: Words, width: int, answers: pa.Table) -> tuple[np.ndarray
 def _repeated(hashes: np.ndarray, answers: pa.Table) -> np.ndarray:
     """Which hashes occur twice in this chunk, or elsewhere by the answers it got."""
     values, inverse, counts = np.unique(hashes, return_inverse=True, return_counts=True)
-    elsewhere = _joined(answers.column("hashes"))
+    elsewhere = answers.column("hash").to_numpy().view(np.uint64)
     return ((counts > 1) | np.isin(values, elsewhere))[inverse]
 
 
-def _joined(column: pa.ChunkedArray) -> np.ndarray:
-    return np.frombuffer(b"".join(column.to_pylist()), np.uint64)
-
-
 def _send(key: tuple, hashes: np.ndarray, n: int) -> pa.Table:
-    """One row per bucket of hash values with this chunk's distinct hashes."""
-    values, counts = np.unique(hashes, return_counts=True)
-    buckets = ((values >> np.uint64(32)) * np.uint64(n) >> np.uint64(32)).astype(np.int64)
-    used, starts = np.unique(buckets, return_index=True)
-    spans = list(zip(starts, [*starts[1:], len(values)], strict=True))
+    """This chunk's distinct hashes, each with its bucket of hash values.
+
+    One row for each hash: their number grows with the text alone, not with
+    chunks times buckets.
+    """
+    values = np.unique(hashes)
+    buckets = (values >> np.uint64(32)) * np.uint64(n) >> np.uint64(32)
     return pa.table({
-        "bucket": pa.array(used, pa.int32()),
-        "chunk": pa.array([key[0].as_py()] * len(used), pa.int32()),
-        "hashes": pa.array([values[a:b].tobytes() for a, b in spans], pa.binary()),
-        "twice": pa.array([(counts[a:b] > 1).tobytes() for a, b in spans], pa.binary())})
+        "bucket": buckets.astype(np.int32), "chunk": np.full(len(values), key[0].as_py(), np.int32),
+        "hash": values.view(np.int64)})
 
 
 def _send_anchors(key: tuple, texts: pa.Table, width: int, n: int) -> pa.Table:
@@ -135,14 +131,9 @@ def _send_windows(key: tuple, texts: pa.Table, answers: pa.Table, width: int, n:
 
 
 def _find_repeated(messages: pa.Table) -> pa.Table:
-    rows = [np.frombuffer(x, np.uint64) for x in messages.column("hashes").to_pylist()]
-    twice = [np.frombuffer(x, bool) for x in messages.column("twice").to_pylist()]
-    values, counts = np.unique(np.concatenate(rows), return_counts=True)
-    repeated = np.union1d(values[counts > 1], np.concatenate([r[t] for r, t in zip(rows, twice, strict=True)]))
-    found = [r[np.isin(r, repeated, assume_unique=True) & ~t] for r, t in zip(rows, twice, strict=True)]
-    return pa.table({"chunk": messages.column("chunk"),
-                     "hashes": pa.array([x.tobytes() for x in found], pa.binary())}
-                    ).filter(pa.array([len(x) > 0 for x in found], pa.bool_()))
+    """For each chunk, the hashes that another one sent too."""
+    _, which, counts = np.unique(messages.column("hash").to_numpy(), return_inverse=True, return_counts=True)
+    return messages.select(["chunk", "hash"]).filter(pa.array(counts[which] > 1))
 
 
 def _remove(texts: pa.Table, answers: pa.Table, width: int) -> pa.Table:

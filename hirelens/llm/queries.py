@@ -19,7 +19,7 @@ from .byte_pairs import BytePairs, decode_texts, encode_texts
 from .contamination import find_benchmark_passages
 from .near_duplicates import near_duplicate_groups
 from .passages import remove_repeated_passages
-from .secrets import RULES, findings, scan
+from .secrets import RULES, findings, update_ledger
 from .sharding import shard_rows
 from .simhash import simhash_groups
 from .toxicity import score, train
@@ -106,9 +106,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each document has passwords, access keys or long hexadecimal strings."""
     docs = table(spark, data_dir, "documents").select("doc_id", "text")
-    path = scratch_path(spark, "secrets-ledger")
-    scan(docs).write.parquet(path)
-    found = findings(docs, spark.read.parquet(path)).drop("text")
+    found = findings(docs, update_ledger(docs, scratch_path(spark, "secrets-ledger"))).drop("text")
     spans = F.array_join(F.transform("secrets", lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
     kinds = F.col("secrets.kind")
     counts = [(F.size(kinds) - F.size(F.array_remove(kinds, r.kind))).cast("bigint").alias(f"n_{r.kind}")

@@ -10,9 +10,12 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..operators.positions import unused_name
+
 
 @dataclass(frozen=True)
 class Rule:
@@ -76,6 +79,24 @@ def scan(versions: DataFrame, ledger: DataFrame | None = None, text_col: str = "
         F.when(F.col("part.counts"), F.struct("start", "end")))).alias("spans"))
 
 
+def update_ledger(versions: DataFrame, path: str, text_col: str = "text",
+                  rules: tuple[Rule, ...] = RULES) -> DataFrame:
+    """Scan what the ledger at ``path`` lacks, add it there and return the whole ledger.
+
+    A ledger that does not exist yet is started. Only one job at a time may
+    add to a ledger.
+    """
+    reader = versions.sparkSession.read.schema(LEDGER)
+    try:
+        ledger = reader.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        ledger = None
+    scan(versions, ledger, text_col, rules).write.mode("append").parquet(path)
+    return reader.parquet(path)
+
+
 def _matches(text: Column, rule: Rule) -> Column:
     """For each match: the characters between it and the one before, its size, and whether it counts."""
     pattern = F.lit(rule.pattern)
@@ -97,14 +118,16 @@ def findings(versions: DataFrame, ledger: DataFrame, text_col: str = "text",
     ``rank`` is the rule's place in ``rules``; spans are ordered by start, then
     rank. Rows whose content was not scanned, or has none, get an empty array.
     """
+    blob = unused_name(versions, "_blob")
     wanted = F.array(*[F.struct(F.lit(r.kind), F.lit(r.version), F.lit(i)) for i, r in enumerate(rules)])
     rank = F.filter(wanted, lambda w: (w["col1"] == F.col("kind")) & (w["col2"] == F.col("version")))[0]["col3"]
     spans = (ledger.where(F.size("spans") > 0).select("blob", "kind", rank.alias("rank"), F.explode("spans").alias("s"))
-             .where("rank is not null").groupBy(F.col("blob").alias("_blob")).agg(F.sort_array(F.collect_list(F.struct(
-                 F.col("s.start").alias("start"), "rank", "kind", F.col("s.end").alias("end")))).alias("_secrets")))
-    kept = [F.col(f"v.`{c}`") for c in versions.columns if c != "secrets"]
-    return (versions.alias("v").join(spans, content_id(F.col(f"v.`{text_col}`")) == F.col("_blob"), "left")
-            .select(*kept, F.coalesce("_secrets", F.array().cast(
+             .where("rank is not null").groupBy(F.col("blob").alias(blob)).agg(F.sort_array(F.collect_list(F.struct(
+                 F.col("s.start").alias("start"), "rank", "kind", F.col("s.end").alias("end")))).alias("secrets")))
+    # The digest is a column before the join, so a caller that drops the text never sends it anywhere.
+    versions = versions.drop("secrets")
+    return (versions.withColumn(blob, content_id(F.col(f"`{text_col}`"))).join(spans, blob, "left")
+            .select(*[F.col(f"`{c}`") for c in versions.columns], F.coalesce("secrets", F.array().cast(
                 "array<struct<start:bigint,rank:int,kind:string,end:bigint>>")).alias("secrets")))
 
 

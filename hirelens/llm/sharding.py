@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..operators.positions import with_position
+from ..operators.positions import unused_name, with_position
 from .wordhash import GOLDEN, mix
 
 #: Rounds of the network; four make the order hard to tell from a random one.
@@ -51,7 +51,9 @@ def shard_rows(rows: DataFrame, *order_cols: str, n_shards: int, seed: int = 0)
     """
     if n_shards < 1:
         raise ValueError("n_shards must be positive")
-    rows = with_position(rows.drop("shard", "slot"), *order_cols, out="_number")
+    rows = rows.drop("shard", "slot")
+    number = unused_name(rows, "_number")
+    rows = with_position(rows, *order_cols, out=number)
     n = rows.count()
 
     @F.pandas_udf("bigint")
@@ -59,6 +61,6 @@ def shard_rows(rows: DataFrame, *order_cols: str, n_shards: int, seed: int = 0)
         for numbers in batches:
             yield pd.Series(permute(numbers.to_numpy(), n, seed))
 
-    return rows.withColumn("_number", place("_number")).select(
-        "*", F.pmod("_number", F.lit(n_shards)).cast("int").alias("shard"),
-        F.floor(F.col("_number") / n_shards).cast("bigint").alias("slot")).drop("_number")
+    return rows.withColumn(number, place(number)).select(
+        "*", F.pmod(number, F.lit(n_shards)).cast("int").alias("shard"),
+        F.floor(F.col(number) / n_shards).cast("bigint").alias("slot")).drop(number)

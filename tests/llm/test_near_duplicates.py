@@ -21,7 +21,8 @@ def groups_by_comparing_all(texts, weights, threshold=0.8):
     for i, a in enumerate(bags):
         for j, b in enumerate(bags[:i]):
             both = sum(min(a[k], b[k]) for k in a.keys() & b.keys())
-            if both and both >= threshold * (sum(a.values()) + sum(b.values()) - both) - 1e-6:
+            if both and (both >= threshold * (sum(a.values()) + sum(b.values()) - both) - 1e-6
+                         or len(a.keys() & b.keys()) >= threshold * len(a.keys() | b.keys())):
                 group = [group[i] if g == group[j] else g for g in group]
     return group
 
@@ -53,6 +54,18 @@ def test_matches_comparing_all_pairs(spark, monkeypatch, block):
         assert [(got[i].group_id, got[i].n_texts) for i in ids] == [(min(ids), n_texts)] * len(ids)
 
 
+def test_edits_beside_a_very_common_passage(spark):
+    # All texts share 130 words, so the words of an edit weigh far more than the rest.
+    common = [f"c{i}" for i in range(130)]
+    texts = [" ".join([*common, *(f"t{n}x{i}" for i in range(90))]) for n in range(20)]
+    edited = texts[0].split()
+    for at in (20, 60, 150, 200):
+        edited[at] = "edit"
+    docs = spark.createDataFrame(list(enumerate([*texts, " ".join(edited)])), "doc_id int, text string")
+    got = {r.doc_id: r.group_id for r in near_duplicate_groups(docs).collect()}
+    assert got == {i: i for i in range(20)} | {20: 0}
+
+
 def test_null_ids_repeated_rows_and_empty_table(spark):
     text = "a b c d e f"
     docs = spark.createDataFrame([(None, text), (7, text), (7, text), (None, "z"), (None, None)],

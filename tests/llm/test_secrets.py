@@ -3,7 +3,7 @@ import re
 
 from pyspark.sql import functions as F
 
-from hirelens.llm.secrets import RULES, Rule, content_id, findings, redact, scan
+from hirelens.llm.secrets import RULES, Rule, content_id, findings, redact, scan, update_ledger
 
 # All credentials here are made up for the test.
 PIECES = ["password", "PassWD", "token", "secret", "api_key", "ApiKey", ":", "=", " ", '"', "'", "abc", "abcdef",
@@ -54,6 +54,17 @@ def test_only_unseen_contents_and_rules_are_scanned(spark):
     assert findings(more, ledger).where("size(secrets) > 0").select("path").collect() == [("a",)]
 
 
+def test_a_kept_ledger_grows_by_new_contents_only(spark, tmp_path):
+    path = str(tmp_path / "ledger")
+    first = spark.createDataFrame([("token=abcdef", 1, 2)], "text string, _blob int, secrets int")
+    assert update_ledger(first, path).count() == len(RULES)
+    assert update_ledger(first, path).count() == len(RULES)
+    ledger = update_ledger(first.union(spark.createDataFrame([("new", 3, 4)], first.schema)), path)
+    assert ledger.count() == 2 * len(RULES)
+    (row,) = findings(first, ledger).collect()
+    assert row._blob == 1 and [s.kind for s in row.secrets] == ["assign"]
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "text string")
     assert scan(docs).collect() == [] and findings(docs, scan(docs)).collect() == []

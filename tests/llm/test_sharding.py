@@ -17,11 +17,12 @@ def test_is_a_permutation(n):
 
 def test_shards_are_even_and_slots_have_no_gaps(spark):
     rows = spark.createDataFrame([(i if i % 50 else None, "x", i) for i in range(1003)] + [(5, "x", 5)] * 3,
-                                 "doc_id int, text string, slot int")
+                                 "doc_id int, text string, slot int").selectExpr("*", "7 as _number", "8 as _row")
     got = shard_rows(rows, "doc_id", n_shards=10).collect()
     slots = defaultdict(list)
     for r in got:
         slots[r.shard].append(r.slot)
+    assert {(r._number, r._row) for r in got} == {(7, 8)}
     assert len(got) == 1006 and sorted(slots) == list(range(10))
     assert all(sorted(s) == list(range(len(s))) for s in slots.values())
     assert max(map(len, slots.values())) - min(map(len, slots.values())) <= 1
