@@ -1,16 +1,18 @@
-"""Fingerprints of texts from closed syncmers, as plain column expressions.
+"""Fingerprints and shared passages of texts from closed syncmers, in plain DataFrame operations.
 
 A run of ``WIDTH`` words is a closed syncmer if the smallest of its word
 hashes is its first or last. The words of the run alone decide that, so an
 edit elsewhere changes none of the choices, and the same passage is marked at
-the same places wherever it stands.
+the same places wherever it stands. Fingerprints compare whole texts by a few
+of these marks; ``shared_passages`` lines up all of them by place, and so finds
+a passage however long the texts around it are.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 #: Words in a run.
@@ -70,3 +72,43 @@ def likeness(one: Column, other: Column) -> Column:
 
     return F.when(one == other, F.lit(1.0)).otherwise(
         _let(F.struct(parts(one).alias("a"), parts(other).alias("b")), compare))
+
+
+def shared_passages(queries: DataFrame, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                    least: int = 3, gap: int = 10) -> DataFrame:
+    """Where texts of ``queries`` and ``docs`` with different ids run alike.
+
+    One row per passage: query_id, doc_id, query_start and doc_start (in words
+    from 0), n_words and n_marks. A passage has ``least`` common syncmers or
+    more, all as far apart in one text as in the other, with at most ``gap``
+    words between two of them. Words in which such a passage is equal are missed
+    only at its ends, three at most on each side.
+
+    If a run of words repeats within a text, its first occurrence is lined up
+    with the first in the other text, the second with the second and so on, so
+    the work grows with the length of a text and not its square. Rows without an
+    id and null or empty texts share nothing; repeated rows count once. Other
+    columns are not read.
+    """
+    keys = ["query_id", "query_text", "doc_id", "doc_text", "shift"]
+    ours = _marks(queries, id_col, text_col).toDF("query_id", "query_text", "hash", "nth", "place")
+    theirs = _marks(docs, id_col, text_col).toDF("doc_id", "doc_text", "hash", "nth", "other")
+    hits = ours.join(theirs, ["hash", "nth"]).where("query_id != doc_id").withColumn(
+        "shift", F.col("other") - F.col("place"))
+    along = Window.partitionBy(*keys).orderBy("place")
+    apart = F.col("place") - F.lag("place").over(along) > gap + WIDTH
+    passages = hits.withColumn("starts", F.coalesce(apart.cast("int"), F.lit(0))).withColumn(
+        "passage", F.sum("starts").over(along)).groupBy(*keys, "passage").agg(
+        F.min("place").alias("query_start"), F.max("place").alias("last"), F.count("*").alias("n_marks"))
+    return passages.where(F.col("n_marks") >= least).select(
+        "query_id", "doc_id", "query_start", (F.col("query_start") + F.col("shift")).alias("doc_start"),
+        (F.col("last") - F.col("query_start") + WIDTH).alias("n_words"), "n_marks")
+
+
+def _marks(rows: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """Each syncmer of each text: id, a hash of the text, its own hash, the how manieth of its kind, and place."""
+    found = rows.where(F.col(id_col).isNotNull()).select(
+        F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text"), F.explode(syncmers(F.col(text_col))).alias("s"))
+    return found.groupBy("id", "text", F.col("s.hash").alias("hash")).agg(
+        F.array_sort(F.collect_set("s.place")).alias("places")).select(
+        "id", "text", "hash", F.posexplode("places").alias("nth", "place"))
