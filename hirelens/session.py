@@ -23,6 +23,9 @@ def build_session(master: str = "local[*]", app_name: str = "hirelens",
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         # Page passes hold one Arrow batch of pages in Python at a time.
         .config("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
+        # Streams keep a state for each posting; on disk it may outgrow the executors' memory.
+        .config("spark.sql.streaming.stateStore.providerClass",
+                "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()

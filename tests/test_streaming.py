@@ -112,15 +112,13 @@ def test_first_seen_counts_stream(spark):
         if c not in df.columns:
             df = df.withColumn(c, F.lit(None).cast(LISTINGS[c].dataType))
     df = df.select(*LISTINGS.fieldNames())
-    root = tempfile.mkdtemp(prefix="hirelens-counts-")
-    inbox = os.path.join(root, "inbox")
-    for lo in (1, 3, 5):
-        before = set(os.listdir(inbox)) if os.path.isdir(inbox) else set()
-        df.where(F.col("seq").between(lo, lo + 1)).coalesce(1).write.mode("append").parquet(inbox)
-        stamp = time.time() + lo
-        for f in os.listdir(inbox):
-            if f.startswith("part-") and f not in before:
-                os.utime(os.path.join(inbox, f), (stamp, stamp))
-    got = {(r.category, r.run_date): r.n for r in
-           run_new_posting_counts(spark, inbox, os.path.join(root, "out"), files_per_batch=1).collect()}
-    assert got == {("0101", "20260702"): 2, ("0102", "20260701"): 1}
+    # In crawl order and against it, one file a batch, with a stop before the last.
+    for parts in ((1, 3, 5), (5, 3, 1)):
+        root = tempfile.mkdtemp(prefix="hirelens-counts-")
+        inbox, out = os.path.join(root, "inbox"), os.path.join(root, "out")
+        for lo in parts:
+            df.where(F.col("seq").between(lo, lo + 1)).coalesce(1).write.mode("append").parquet(inbox)
+            if lo != parts[0]:
+                counts = run_new_posting_counts(spark, inbox, out, files_per_batch=1)
+        got = {(r.category, r.run_date): r.n for r in counts.collect()}
+        assert got == {("0101", "20260702"): 2, ("0102", "20260701"): 1}
