@@ -2,18 +2,18 @@
 
 A text is the set of its five-word shingles, each weighing its count in the
 text times its inverse document frequency over all texts. Consistent weighted
-samples, cut into bands, propose groups: texts with an equal band, directly or
-through others, form a cluster. Within a cluster the Jaccard similarity itself
-decides: texts are linked if they reach the threshold with these weights, or
-with all shingles weighing the same. The second keeps copies together whose few
-edits weigh much beside a passage that very many texts have.
-Groups are the connected components of the links.
+samples, cut into bands, propose pairs: texts with an equal band share a bucket.
+Within a bucket the Jaccard similarity itself decides: texts are linked if they
+reach the threshold with these weights, or with all shingles weighing the same.
+The second keeps copies together whose few edits weigh much beside a passage
+that very many texts have. Groups are the connected components of the links, so
+texts that only meet by chance never bring others together.
 
 Equal texts are one text throughout, so a third of all rows may be copies of
-one page. A cluster of many different texts is cut into blocks, and each pair
-of blocks is compared by its own task; a task compares only texts that are not
-yet linked through others, and returns the few links that join its groups, not
-all pairs.
+one page. Buckets with the same texts are compared once. A bucket of many
+different texts is cut into blocks, and each pair of blocks is compared on its
+own; a comparison skips texts that are already linked through others, and
+returns the few links that join its groups, not all pairs.
 """
 
 from __future__ import annotations
@@ -33,7 +33,7 @@ from .wordhash import GOLDEN, mix, slices
 
 #: Samples in a band and bands in all: texts of similarity 0.8 meet in one of them 998 times in 1000.
 BAND_ROWS, N_BANDS = 3, 9
-#: Bytes of text in one block of a cluster.
+#: Bytes of text in one block of a bucket.
 BLOCK_BYTES = 8 << 20
 
 
@@ -60,11 +60,7 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     # Of equal texts, the one with the smallest id stands for all.
     texts = signed.where("size > 0").groupBy("key").agg(
         F.min("id").alias("id"), F.max("size").alias("size"), F.max("bands").alias("bands"))
-    bands = texts.select("key", F.explode("bands").alias("band"))
-    shared = bands.groupBy("band").agg(F.min("key").alias("a"), F.max("key").alias("z")).where("a < z")
-    clusters = connected_components(bands.join(shared, "band").select("key", "a").toDF("a", "b"))
-    members = clusters.withColumnRenamed("node", "key").join(texts.drop("bands"), "key")
-    links = _links(rows, members, weights, width, threshold)
+    links = _links(rows, _buckets(texts), weights, width, threshold)
     groups = connected_components(links)
 
     keys = texts.join(groups.withColumnRenamed("node", "key"), "key", "left").select(
@@ -99,15 +95,24 @@ def _signer(weights, width: int):
     return run
 
 
+def _buckets(texts: DataFrame) -> DataFrame:
+    """(band, id, key, size, total) for each text of a bucket; ``total`` is the bucket's size in bytes."""
+    bands = texts.select("id", "key", "size", F.explode("bands").alias("band"))
+    buckets = bands.groupBy("band").agg(F.count("*").alias("n"), F.sum("size").alias("total"),
+                                        F.bit_xor(F.xxhash64("key")).alias("members")).where("n > 1")
+    # Copies share most of their bands: one bucket stands for all with the same texts.
+    once = buckets.groupBy("n", "total", "members").agg(F.min("band").alias("band"))
+    return bands.join(once.select("band", "total"), "band")
+
+
 def _links(rows: DataFrame, members: DataFrame, weights, width: int, threshold: float) -> DataFrame:
-    """Links (a, b) between texts of a cluster that join all groups of similar ones."""
-    sizes = members.groupBy("root").agg(F.sum("size").alias("total"))
+    """Links (a, b) between texts of a bucket that join all groups of similar ones."""
     n_blocks = F.floor(F.col("total") / BLOCK_BYTES).cast("int") + 1
     # A member goes to the cells (i, j), i <= j, that its own block is part of.
-    cells = F.when(F.col("n") == 1, F.array(F.xxhash64("root"))).otherwise(F.transform(
+    cells = F.when(F.col("n") == 1, F.array("band")).otherwise(F.transform(
         F.sequence(F.lit(0), F.col("n") - 1),
-        lambda k: F.xxhash64("root", F.least(k, "block"), F.greatest(k, "block"))))
-    placed = members.join(sizes, "root").withColumn("n", n_blocks).withColumn(
+        lambda k: F.xxhash64("band", F.least(k, "block"), F.greatest(k, "block"))))
+    placed = members.withColumn("n", n_blocks).withColumn(
         "block", F.pmod(F.xxhash64("key", F.lit(1)), F.col("n")).cast("int")).select(
         "id", "key", "size", F.explode(cells).alias("cell"))
     n_bins = int((placed.agg(F.sum("size")).first()[0] or 0) // BLOCK_BYTES) + 1

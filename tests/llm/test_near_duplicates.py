@@ -88,3 +88,10 @@ def test_components_of_a_path_and_a_star(spark):
     edges = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 160)] + [(7, 7)]
     got = {r.node: r.root for r in connected_components(spark.createDataFrame(edges, "a long, b long")).collect()}
     assert got == {i: 0 for i in range(41)} | {i: 100 for i in range(100, 160)}
+
+
+def test_components_of_a_graph_with_hubs(spark):
+    # Two stars, each with more edges than MIN_HUB, that one edge joins, and a pair apart.
+    edges = [(5, n) for n in range(10, 3010)] + [(n, 9000) for n in range(4000, 6500)] + [(3009, 6499), (1, 2)]
+    got = {r.node: r.root for r in connected_components(spark.createDataFrame(edges, "a long, b long")).collect()}
+    assert got == {n: 1 if n < 3 else 5 for edge in edges for n in edge}
