@@ -1,16 +1,16 @@
 """The whole analysis job: every summary table behind the six figures.
 
-The analysis table is prepared once and persisted, then each report runs
-over it once. The combined result is a long table of (report, figures, row)
+The analysis table is prepared once and written to the scratch folder, then
+each report reads the few columns it needs. The combined result is a long table of (report, figures, row)
 with each report row as JSON, which is what a dashboard or a notebook reads.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..session import scratch_path
 from . import reports as R
 from .features import prepare_features
 
@@ -35,8 +35,10 @@ SUMMARIES = ("posting_counts", "null_profile", "location_salary")
 
 
 def report_tables(listings: DataFrame) -> dict[str, DataFrame]:
-    """Every report, keyed by name, over one persisted analysis table."""
-    features = prepare_features(listings).persist(StorageLevel.MEMORY_AND_DISK)
+    """Every report, keyed by name, over one written analysis table."""
+    path = scratch_path(listings.sparkSession, "analysis")
+    prepare_features(listings).write.parquet(path)
+    features = listings.sparkSession.read.parquet(path)
     names = list(SUMMARIES) + sorted({r for _, rs in FIGURES for r in rs})
     return {name: getattr(R, name)(features) for name in names}
 

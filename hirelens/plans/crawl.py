@@ -197,7 +197,10 @@ def run_list_crawl(snapshots: DataFrame, out_dir: str) -> ListCrawlOutput:
     parsed = spark.read.parquet(lp)
     audit_path = os.path.join(out_dir, "audit")
     X.page_audit(parsed).write.mode("overwrite").parquet(audit_path)
-    rows = list_crawl_listings(parsed)
+    # The rows are found once; the export and the result read these files.
+    rows_path = os.path.join(out_dir, "listings")
+    list_crawl_listings(parsed).write.mode("overwrite").parquet(rows_path)
+    rows = spark.read.parquet(rows_path)
     parted = rows.withColumns({"category": category_code(F.col("source_url")),
                                "run_date": utc_date_text(F.col("fetched_at"))}).drop("fetched_at")
     csv_path = os.path.join(out_dir, "listings_csv")

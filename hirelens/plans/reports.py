@@ -250,15 +250,19 @@ def top_hiring_companies(features: DataFrame, k: int = TOP_N) -> DataFrame:
 def pay_by_crawl_month(features: DataFrame) -> DataFrame:
     """Listings, distinct postings and median pay per industry and crawl month (UTC, yyyy-MM).
 
-    Follows the market over time; every aggregate merges map-side and the
-    result has one row per (industry, month).
+    Follows the market over time. Distinct postings are counted apart from the
+    median, which would otherwise be gathered for each posting first; both
+    sides have one row per (industry, month).
     """
     from ..functions.urls import utc_date_text
     month = F.concat_ws("-", F.substring(utc_date_text(F.col("crawled_at")), 1, 4),
                         F.substring(utc_date_text(F.col("crawled_at")), 5, 2))
-    return (features.where(F.col("industry").isNotNull() & F.col("crawled_at").isNotNull())
-            .withColumn("month", month)
-            .groupBy("industry", "month")
-            .agg(F.count("*").alias("n"), F.countDistinct("job_id").alias("postings"),
-                 F.median("salary_avg").cast("double").alias("median_salary"))
+    dated = (features.where(F.col("industry").isNotNull() & F.col("crawled_at").isNotNull())
+             .withColumn("month", month))
+    by_month = dated.groupBy("industry", "month")
+    pay = by_month.agg(F.count("*").alias("n"),
+                       F.median("salary_avg").cast("double").alias("median_salary"))
+    postings = by_month.agg(F.countDistinct("job_id").alias("postings"))
+    return (pay.join(postings, ["industry", "month"])
+            .select("industry", "month", "n", "postings", "median_salary")
             .orderBy("industry", "month"))
