@@ -8,8 +8,9 @@ occurrences are located through sampled positions, and overlapping ones merge
 into the spans to remove.
 
 Words that no phrase contains are all one symbol, which ends a run. Benchmark
-items go to the tasks in blocks of at most ``BLOCK_BYTES`` of text, one pass
-over the texts for each block.
+items go to the tasks in blocks of about ``BLOCK_BYTES`` of text, one pass over
+the texts for each block. What a pass finds is written before the next one, so
+tasks never hold more than one block.
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..session import scratch_path
 from .fm_index import FMIndex
 from .wordhash import LOWER, PUNCTUATION, Words, covered, slices
 
@@ -105,6 +107,11 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, id_col: str =
         phrases = spark.sparkContext.broadcast(Phrases(part.toArrow(), width))
         last = block == n_blocks - 1
         found = found.mapInArrow(_finder(phrases, last), schema)
+        if not last:
+            path = scratch_path(spark, "contamination")
+            found.write.parquet(path)
+            found = spark.read.parquet(path)
+            phrases.unpersist()
     return found.select(
         F.col("id").alias(id_col), "n_words",
         F.aggregate("spans", F.lit(0).cast("bigint"), lambda n, s: n + s["end"] - s["start"]).alias("n_hit"),
