@@ -14,6 +14,7 @@ from __future__ import annotations
 import base64
 import codecs
 import gc
+import marshal
 import re
 from array import array
 from collections.abc import Iterator, Sequence
@@ -40,6 +41,12 @@ MAX_PARTS, MAX_STATES = 250_000, 250_000
 State = tuple[int | None, tuple[tuple[bytes, tuple[int, ...]], ...]]
 
 
+def _pack(state: State) -> bytes:
+    """A state as bytes, which take a fraction of the memory; equal states give equal bytes."""
+    # Later versions of the format depend on how often a value is in use elsewhere.
+    return marshal.dumps(state, 2)
+
+
 class BytePairs:
     """A vocabulary of byte strings and their ranks; the rank is the token's id."""
 
@@ -65,15 +72,17 @@ class BytePairs:
         self.halves: dict[bytes, list[bytes]] = {}
         self.parts: dict[str, bytes] = {}
         self.split = regex.compile(PATTERN).findall
-        self.states: list[State] = []
-        self.numbers: dict[State, int] = {}
-        #: From 256 times a state's number plus the next byte: the tokens settled, and 256 times the next state's number.
-        self.moves: dict[int, tuple[tuple[int, ...], int]] = {}
-        self.pairs: dict[tuple[int | None, int], bool] = {}
+        self.states: list[bytes] = []
+        #: 256 times the number of each state.
+        self.numbers: dict[bytes, int] = {}
+        #: From 256 times a state's number plus the next byte: 256 times the next state's number, after the
+        #: tokens settled if there are any.
+        self.moves: dict[int, int | tuple[tuple[int, ...], int]] = {}
+        self.pairs: dict[int, bool] = {}
         self._forget()
 
     def _forget(self) -> None:
-        start = None, ((b"", ()),)
+        start = _pack((None, ((b"", ()),)))
         self.states[:] = [start]
         self.numbers = {start: 0}
         self.moves.clear()
@@ -119,15 +128,15 @@ class BytePairs:
 
     def _ends_with(self, before: int | None, token: int) -> bool:
         """Whether a text whose last token is ``before`` can go on with this one."""
-        pair = before, token
+        pair = token if before is None else (before + 1 << 32) + token
         if pair not in self.pairs:
             text = self.tokens[token]
             self.pairs[pair] = len(self._halves(text)) <= 2 and (
                 before is None or self._follows(self.tokens[before], text))
         return self.pairs[pair]
 
-    def _advance(self, move: int) -> tuple[tuple[int, ...], int]:
-        settled_last, still_open = self.states[move >> 8]
+    def _advance(self, move: int) -> int | tuple[tuple[int, ...], int]:
+        settled_last, still_open = marshal.loads(self.states[move >> 8])
         last, reached, boundaries = bytes([move & 255]), None, []
         for since, path in still_open:
             since += last
@@ -147,24 +156,31 @@ class BytePairs:
         tokens = low[:settled]
         # The last settled token matters only while the boundary right after it is open.
         before = None if len(low) > settled else tokens[-1] if tokens else settled_last
-        state = before, tuple([(since, path[settled:]) for since, path in boundaries])
+        state = _pack((before, tuple([(since, path[settled:]) for since, path in boundaries])))
         full = len(self.states) >= MAX_STATES
         if full:
             self._forget()
-        number = self.numbers.setdefault(state, len(self.states))
-        if number == len(self.states):
+        following = self.numbers.setdefault(state, len(self.states) << 8)
+        if following >> 8 == len(self.states):
             self.states.append(state)
+        step = (tokens, following) if tokens else following
         if not full:
-            self.moves[move] = tokens, number << 8
-        return tokens, number << 8
+            self.moves[move] = step
+        return step
 
     def transduce(self, piece: bytes) -> list[int]:
         """Encode one match of the pattern, byte by byte."""
         out, state, moves = [], 0, self.moves
         for byte in piece:
-            tokens, state = moves.get(state + byte) or self._advance(state + byte)
-            out += tokens
-        return out + list(self.states[state >> 8][1][-1][1])
+            step = moves.get(state + byte)
+            if step is None:
+                step = self._advance(state + byte)
+            if type(step) is int:
+                state = step
+            else:
+                tokens, state = step
+                out += tokens
+        return out + list(marshal.loads(self.states[state >> 8])[1][-1][1])
 
     def _encode_part(self, part: str) -> bytes:
         ids = array("I")

@@ -1,5 +1,6 @@
 import os
 import random
+import tracemalloc
 from array import array
 
 import pytest
@@ -33,3 +34,16 @@ def test_tables(spark, vocabulary):
     assert sorted((r.doc_id or 0, r.text) for r in rows) == [(0, ""), (1, "Ünï x"), (1, "Ünï x"), (2, "")]
     assert all(r.n_tokens * 4 == len(r["ids"]) for r in rows)
     assert encode_texts(docs.limit(0), vocabulary).collect() == []
+
+
+def test_states_take_little_memory(vocabulary):
+    rng, fresh = random.Random(1), BytePairs(vocabulary.ranks)
+    words = ["".join(rng.choice("abcdefghijklmnopqrstuvwxyz") for _ in range(12)) for _ in range(3000)]
+    tracemalloc.start()
+    try:
+        for word in words:
+            fresh.transduce(word.encode())
+        size = tracemalloc.get_traced_memory()[0]
+    finally:
+        tracemalloc.stop()
+    assert size / len(fresh.states) < 650
