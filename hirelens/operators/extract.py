@@ -4,9 +4,9 @@ posting pages.
 Each pass ships the page rows (the html and a few narrow key columns, which
 pass straight through) to Python, parses every page once and returns raw
 values; defaults, positional date alignment, id parsing and every later
-step are Spark expressions. Python memory per task is bounded by the Arrow
-batch size (``spark.sql.execution.arrow.maxRecordsPerBatch``, 1,000 pages
-in :func:`hirelens.session.build_session`). Filters that drop pages (known
+step are Spark expressions. A task holds one Arrow batch of pages as it arrives
+(``spark.sql.execution.arrow.maxRecordsPerBatch``), one page's element tree
+and the parsed values of ``PAGES_AT_ONCE`` pages. Filters that drop pages (known
 ids, kinds) must be applied *before* a pass: Catalyst cannot push them
 through it.
 """
@@ -33,6 +33,8 @@ TOOLS_DEFAULT = ERROR
 DETAIL_CRAWL_TOOLS_DEFAULT = ANY
 #: Fewer cards than this on a page is reported as a short page.
 FEW_CARDS = 10
+#: Parsed pages that a task collects before it hands them on.
+PAGES_AT_ONCE = 50
 
 S = T.StringType()
 ARR = T.ArrayType(S)
@@ -77,13 +79,15 @@ def _page_pass(parse_page, parsed_schema: T.StructType):
     types = [_arrow_type(parsed_schema[n].dataType) for n in names]
 
     def run(batches):
-        for batch in batches:
-            keep = [i for i, n in enumerate(batch.schema.names) if n != "html"]
-            parsed = [parse_page(h) for h in batch.column("html").to_pylist()]
-            arrays = [batch.column(i) for i in keep]
-            arrays += [pa.array([p.get(n) for p in parsed], type=t) for n, t in zip(names, types)]
-            yield pa.RecordBatch.from_arrays(
-                arrays, names=[batch.schema.names[i] for i in keep] + names)
+        for whole in batches:
+            keep = [i for i, n in enumerate(whole.schema.names) if n != "html"]
+            for start in range(0, whole.num_rows, PAGES_AT_ONCE):
+                batch = whole.slice(start, PAGES_AT_ONCE)
+                parsed = [parse_page(h.as_py()) for h in batch.column("html")]
+                arrays = [batch.column(i) for i in keep]
+                arrays += [pa.array([p.get(n) for p in parsed], type=t) for n, t in zip(names, types)]
+                yield pa.RecordBatch.from_arrays(
+                    arrays, names=[batch.schema.names[i] for i in keep] + names)
 
     return run
 

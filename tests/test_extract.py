@@ -1,6 +1,11 @@
 """Extraction from hand-written saved pages (markup invented for the tests)."""
 
+import gc
+
+import pyarrow as pa
+
 from hirelens.operators import extract as X
+from hirelens.operators import html_dom, page_fields
 from hirelens.operators.page_fields import detail_page_fields, list_page_fields
 from hirelens.plans import crawl as C
 
@@ -123,3 +128,22 @@ def test_failures_and_owner_pages(spark):
     assert added[0].skills == ["R", "SQL", "Spark"] and added[0].salary_avg == 50000.0
     store2 = spark.createDataFrame([("7abc1",)], "job_id string")
     assert C.plan_integrated_crawl(parsed, store2).added.count() == 0
+
+
+def test_page_trees_go_at_once():
+    gc.collect()
+    gc.disable()
+    try:
+        page_fields.list_page_fields("<div><p>a</p><p>b</p></div>")
+        page_fields.detail_page_fields("<div><p>a<b>b</p></div>")
+        left = sum(isinstance(o, html_dom.Element) for o in gc.get_objects())
+    finally:
+        gc.enable()
+    assert left == 0
+
+
+def test_a_task_hands_pages_on_in_small_groups():
+    pages = pa.RecordBatch.from_pydict({"snapshot_id": range(120), "html": ["<p>invented</p>"] * 120})
+    groups = list(X._page_pass(X._list_page, X.LIST_PASS)([pages]))
+    assert [g.num_rows for g in groups] == [50, 50, 20]
+    assert [i for g in groups for i in g["snapshot_id"].to_pylist()] == list(range(120))
