@@ -33,4 +33,6 @@ def test_late_sightings_stops_and_batches_change_nothing(spark, tmp_path):
         got = {r.job_id: (r.status, r.opened_at.astimezone(timezone.utc), r.last_seen.astimezone(timezone.utc), r.n_seen,
                           r.n_reopened) for r in rows}
         assert got == plain_status(sightings)
+        # Spells are written with each batch, not kept as a state for every posting.
+        assert not list((tmp_path / name / "out").glob("*/state"))
         assert got["gone"][0] == "closed" and got["late"][3:] == (3, 0)
