@@ -99,6 +99,29 @@ def test_stream_equals_batch_with_stops_and_replays(spark):
     assert added_postings(spark, paths).count() == len(batch)
 
 
+def test_every_fifth_list_page_is_a_flush_and_saved_flushes_stay(spark):
+    rows = []
+    for n in range(12):
+        rows += [(2 * n, f"https://jobs.example/s?jobcat=1&page={n}", "list", 1, _card(f"j{n:02}", "A")),
+                 (2 * n + 1, f"https://jobs.example/job/j{n:02}", "detail", 1, _detail("SQL"))]
+    paths = IngestPaths(tempfile.mkdtemp(prefix="hirelens-flush-"))
+    store = spark.createDataFrame([], "job_id string")
+
+    def flushes():
+        files = (spark.read.parquet(paths.additions).groupBy(F.input_file_name().alias("file"))
+                 .agg(F.sort_array(F.collect_list("job_id")).alias("ids")))
+        return {tuple(r.ids): r.file for r in files.collect()}
+
+    # A batch that was stopped after its first flush, then runs again as a whole.
+    process_batch(_frame(spark, rows[:10]), 0, store, paths)
+    first = flushes()
+    process_batch(_frame(spark, rows), 0, store, paths)
+    ids = [f"j{n:02}" for n in range(12)]
+    assert list(first) == [tuple(ids[:5])]
+    assert set(flushes()) == {tuple(ids[:5]), tuple(ids[5:10]), tuple(ids[10:])}
+    assert flushes()[tuple(ids[:5])] == first[tuple(ids[:5])]
+
+
 def test_first_seen_counts_stream(spark):
     rows = [(1, "a", "https://x/s?jobcat=9100200101&page=1", "2026-07-02 01:00:00"),
             (2, "b", "https://x/s?jobcat=9100200101&page=1", "2026-07-02 01:00:00"),
