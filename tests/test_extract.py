@@ -130,6 +130,14 @@ def test_failures_and_owner_pages(spark):
     assert C.plan_integrated_crawl(parsed, store2).added.count() == 0
 
 
+def test_parts_of_a_card_are_found_in_document_order():
+    page = ('<div class="info-container"><h2><a>x</a></h2><h2><a data-gtm-joblist="職缺-職缺名稱">first</a></h2>'
+            '<div class="info-tags"><a data-gtm-joblist="職缺-地區-1">here</a></div>'
+            '<div class="info-tags"><a data-gtm-joblist="職缺-地區-2">there</a></div></div><a>outside</a>')
+    card, = page_fields.list_page_fields(page)["cards"]
+    assert (card["job_title"], card["location"], card["company"], card["tags"]) == ("first", "here", None, [])
+
+
 def test_page_trees_go_at_once():
     gc.collect()
     gc.disable()
