@@ -4,11 +4,12 @@ posting pages.
 Each pass ships the page rows (the html and a few narrow key columns, which
 pass straight through) to Python, parses every page once and returns raw
 values; defaults, positional date alignment, id parsing and every later
-step are Spark expressions. A task holds one Arrow batch of pages as it arrives
-(``spark.sql.execution.arrow.maxRecordsPerBatch``), one page's element tree
-and the parsed values of ``PAGES_AT_ONCE`` pages. Filters that drop pages (known
-ids, kinds) must be applied *before* a pass: Catalyst cannot push them
-through it.
+step are Spark expressions. Pages travel in parts of ``PART_CHARS`` characters:
+Spark fills an Arrow batch with up to 10,000 rows, and Python holds two batches
+at a time, so rows must be small for a task to stay small. Besides these, a task
+holds ``PAGES_AT_ONCE`` pages with their parsed values and one page's element tree.
+Filters that drop pages (known ids, kinds) must be applied *before* a pass:
+Catalyst cannot push them through it.
 """
 
 from __future__ import annotations
@@ -35,6 +36,8 @@ DETAIL_CRAWL_TOOLS_DEFAULT = ANY
 FEW_CARDS = 10
 #: Parsed pages that a task collects before it hands them on.
 PAGES_AT_ONCE = 50
+#: Characters of a page that are sent to Python in one row.
+PART_CHARS = 1000
 
 S = T.StringType()
 ARR = T.ArrayType(S)
@@ -73,6 +76,42 @@ def _ship_by_value() -> None:
             pass
 
 
+def _in_parts(pages: DataFrame) -> DataFrame:
+    """Pages as rows of at most ``PART_CHARS`` characters of html, in order; ``part`` counts from 0.
+
+    An absent page stays one row without html, an empty one a row with empty html.
+    """
+    parts = F.regexp_extract_all("html", F.lit(f"(?s).{{1,{PART_CHARS}}}|^$"), F.lit(0))
+    return pages.select(*[c for c in pages.columns if c != "html"], F.posexplode_outer(parts).alias("part", "html"))
+
+
+def _whole_pages(batches):
+    """Put the parts of pages together again, ``PAGES_AT_ONCE`` pages at a time.
+
+    The parts of a page follow each other, but a page may go on in the next batch.
+    """
+    rows, parts = [], []
+
+    def pages():
+        others = pa.concat_batches(rows)
+        html = pa.array([None if p[0] is None else "".join(p) for p in parts], type=pa.string())
+        return pa.RecordBatch.from_arrays([*others.columns, html], names=[*others.schema.names, "html"])
+
+    for batch in batches:
+        others = batch.select([n for n in batch.schema.names if n not in ("part", "html")])
+        for at, (part, html) in enumerate(zip(batch["part"].to_pylist(), batch["html"])):
+            if part:
+                parts[-1].append(html.as_py())
+                continue
+            if len(parts) == PAGES_AT_ONCE:
+                yield pages()
+                rows, parts = [], []
+            rows.append(others.take(pa.array([at])))  # a copy: a slice would keep the batch in memory
+            parts.append([html.as_py()])
+    if parts:
+        yield pages()
+
+
 def _page_pass(parse_page, parsed_schema: T.StructType):
     """An Arrow batch function: keep every input column but html, append parsed fields."""
     names = [f.name for f in parsed_schema.fields if f.name != "snapshot_id"]
@@ -129,7 +168,8 @@ def _run(pages: DataFrame, parse_page, parsed_schema: T.StructType) -> DataFrame
     _ship_by_value()
     keep = [f for f in pages.schema.fields if f.name != "html"]
     out = T.StructType(keep + [f for f in parsed_schema.fields if f.name != "snapshot_id"])
-    return pages.mapInArrow(_page_pass(parse_page, parsed_schema), out)
+    parse = _page_pass(parse_page, parsed_schema)
+    return _in_parts(pages).mapInArrow(lambda parts: parse(_whole_pages(parts)), out)
 
 
 def parse_list_pages(pages: DataFrame) -> DataFrame:

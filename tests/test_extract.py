@@ -3,6 +3,8 @@
 import gc
 
 import pyarrow as pa
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from hirelens.operators import extract as X
 from hirelens.operators import html_dom, page_fields
@@ -155,3 +157,34 @@ def test_a_task_hands_pages_on_in_small_groups():
     groups = list(X._page_pass(X._list_page, X.LIST_PASS)([pages]))
     assert [g.num_rows for g in groups] == [50, 50, 20]
     assert [i for g in groups for i in g["snapshot_id"].to_pylist()] == list(range(120))
+
+
+def test_pages_reach_python_unchanged(spark):
+    # Invented pages: absent, empty, a line end, exactly one and two parts, two-unit characters, more than one batch.
+    odd = [None, "", "\n", "x" * X.PART_CHARS, "y" * 2 * X.PART_CHARS, "\r\n😀語" * 700, "z" * 1500 * X.PART_CHARS]
+    pages = spark.createDataFrame([(i, h) for i, h in enumerate(odd * 20)], "snapshot_id long, html string").coalesce(1)
+    echo = T.StructType([T.StructField("title", T.StringType())])
+    got = X._run(pages, lambda html: {"title": html}, echo).collect()
+    assert [(r.snapshot_id, r.title) for r in got] == list(enumerate(odd * 20))
+
+
+def test_a_task_over_pages_stays_small(spark):
+    class Growth:
+        """MB that a Python worker has taken since it received this function."""
+        def __getstate__(self):
+            return True
+
+        def __setstate__(self, _):
+            self.start = self.now()
+
+        def now(self):
+            with open("/proc/self/status") as f:
+                return next(int(line.split()[1]) for line in f if line.startswith("VmRSS")) // 1024
+
+        def __call__(self, html):
+            return {"mb": self.now() - self.start}
+
+    # 100 MB of invented pages for one task.
+    pages = spark.range(0, 1000, 1, 1).select(F.col("id").alias("snapshot_id"), F.repeat(F.lit("x"), 100_000).alias("html"))
+    grown = X._run(pages, Growth(), T.StructType([T.StructField("mb", T.LongType())]))
+    assert grown.agg(F.max("mb")).first()[0] < 50
